@@ -9,6 +9,7 @@ DuckDB SQL over the same tables; the test suite compares the two.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +36,8 @@ from logweave.operators.weblog import (
     traffic_totals,
     with_province,
 )
+from logweave.session import new_work_dir
+from logweave.sinks.daily import load_files_by_day
 from logweave.sources.tables import read_table
 
 
@@ -556,3 +559,121 @@ def approx_traffic_quantiles_by_domain(spark: SparkSession, data_dir: str,
         .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
         .select("domain", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"))
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# Daily ingest and the report runner.
+
+INGEST_COLUMNS = ["file_name", "domain", "traffic", "traffic_valid", "url", "resource", "ip",
+                  "province", "access_ts", "day"]
+
+
+def classify_log_rows(log: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """Typed log rows with a quarantine reason (NULL for good rows); repeated rows load once.
+
+    A row is good when its trimmed domain is non-empty and its access time reads as a timestamp.
+    """
+    distinct_rows = log.select(*RAW_COLUMNS).distinct()
+    typed = with_province(distinct_rows, prefixes).select(
+        "file_name",
+        trim_ctl("domain").alias("domain"),
+        long_or_zero("traffic").alias("traffic"),
+        is_valid_long("traffic").alias("traffic_valid"),
+        trim_ctl("url").alias("url"),
+        url_without_query("url").alias("resource"),
+        trim_ctl("ip").alias("ip"),
+        "province",
+        access_ts("access_time").alias("access_ts"),
+        F.col("domain").alias("raw_domain"), F.col("traffic").alias("raw_traffic"),
+        F.col("url").alias("raw_url"), F.col("ip").alias("raw_ip"),
+        F.col("access_time").alias("raw_access_time"),
+    )
+    reason = (
+        F.when(F.coalesce(F.length("domain"), F.lit(0)) == 0, F.lit("missing_domain"))
+        .when(F.col("access_ts").isNull(), F.lit("bad_access_time"))
+    )
+    return typed.withColumn("day", F.to_date("access_ts")).withColumn("reason", reason)
+
+
+GOOD_SCHEMA = (
+    "file_name string, domain string, traffic bigint, traffic_valid boolean, url string, "
+    "resource string, ip string, province string, access_ts timestamp_ntz, day date"
+)
+QUARANTINE_SCHEMA = (
+    "domain string, traffic string, url string, ip string, access_time string, "
+    "file_name string, reason string"
+)
+
+
+def ingest_access_log(log: DataFrame, prefixes: DataFrame, root: str) -> None:
+    """Load raw log rows into <root>/good (by day) and <root>/quarantine, rerunnably.
+
+    The load replaces every row earlier loaded from the same source files and keeps the rest,
+    so reloading the same files leaves both outputs unchanged. Late rows land in the day of
+    their own time. See logweave.sinks.daily for the stage-and-swap protocol.
+    """
+    # The classified rows feed several small planning queries and three writes; keep them
+    # (spilling to disk as needed) for the length of the load. A lost block is recomputed.
+    rows = classify_log_rows(log, prefixes).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        good = rows.filter(F.col("reason").isNull()).select(*INGEST_COLUMNS)
+        bad = rows.filter(F.col("reason").isNotNull()).select(
+            F.col("raw_domain").alias("domain"), F.col("raw_traffic").alias("traffic"),
+            F.col("raw_url").alias("url"), F.col("raw_ip").alias("ip"),
+            F.col("raw_access_time").alias("access_time"), "file_name", "reason",
+        )
+        load_files_by_day(log.sparkSession, good, bad, root, GOOD_SCHEMA, QUARANTINE_SCHEMA)
+    finally:
+        rows.unpersist()
+
+
+def read_ingested(spark: SparkSession, root: str) -> DataFrame:
+    """The good rows of an ingest, in the load's column order."""
+    return spark.read.schema(GOOD_SCHEMA).parquet(f"{root}/good").select(*INGEST_COLUMNS)
+
+
+def access_log_daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed, day-partitioned load of the raw log with unusable rows quarantined."""
+    root = new_work_dir(spark, "log-ingest")
+    ingest_access_log(_log(spark, data_dir), read_table(spark, data_dir, "ip_prefixes"), root)
+    return read_ingested(spark, root)
+
+
+ACCESS_LOG_DAILY_INGEST_SQL = f"""
+SELECT file_name, {_trim_sql('l.domain')} AS domain, {_long0_sql('l.traffic')} AS traffic,
+       coalesce({_valid_long_sql('l.traffic')}, false) AS traffic_valid, {_trim_sql('l.url')} AS url,
+       {_url_without_query_sql('l.url')} AS resource, {_trim_sql('l.ip')} AS ip, {_PROVINCE_SQL} AS province,
+       {_access_ts_sql('l.access_time')} AS access_ts, CAST({_access_ts_sql('l.access_time')} AS DATE) AS day
+FROM (SELECT DISTINCT domain, traffic, url, ip, access_time, file_name FROM access_log) l
+LEFT JOIN {_EFFECTIVE_PREFIXES_SQL} p ON {_ip_prefix_sql('l.ip')} = p.prefix
+WHERE length(coalesce({_trim_sql('l.domain')}, '')) > 0 AND {_access_ts_sql('l.access_time')} IS NOT NULL
+"""
+
+
+REPORTS = ("traffic_by_domain", "top_provinces", "top_path_by_domain", "top_urls")
+
+
+def run_log_reports(spark: SparkSession, data_dir: str, out_root: str,
+                    top_provinces_k: int = 40, top_urls_k: int = 1) -> DataFrame:
+    """Run the four core log reports on one log input and write each as Parquet under out_root.
+
+    Each report reads only the columns it needs from the columnar log, so the four scans are
+    pruned rather than cached. Returns one row per report: its name, path and row count.
+    """
+    reports = {
+        "traffic_by_domain": traffic_by_domain(spark, data_dir),
+        "top_provinces": top_provinces(spark, data_dir, top_provinces_k),
+        "top_path_by_domain": top_path_by_domain(spark, data_dir),
+        "top_urls": top_urls(spark, data_dir, top_urls_k),
+    }
+    summary = []
+    for name, df in reports.items():
+        path = f"{out_root}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        summary.append((name, path, spark.read.parquet(path).count()))
+    return spark.createDataFrame(summary, "report string, path string, rows bigint")
+
+
+def log_reports_entry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report runner over the data folder's log, writing to a fresh output folder."""
+    return run_log_reports(spark, data_dir, new_work_dir(spark, "log-reports"))
