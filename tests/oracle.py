@@ -1,0 +1,44 @@
+"""Compare a Spark result with DuckDB SQL over the same Parquet tables, as multisets."""
+
+from __future__ import annotations
+
+import datetime
+import glob
+import math
+import os
+
+import duckdb
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return "nan" if math.isnan(v) else round(v, 6)
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        return bytes(v)
+    if isinstance(v, datetime.datetime):
+        return v.replace(tzinfo=None)
+    return v
+
+
+def _rows(rows):
+    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
+
+
+def duck_rows(folder: str, sql: str):
+    con = duckdb.connect()
+    for path in glob.glob(os.path.join(folder, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return _rows(con.sql(sql).fetchall())
+
+
+def assert_same_rows(df, folder: str, sql: str) -> None:
+    got = _rows(df.collect())
+    want = duck_rows(folder, sql)
+    if got != want:
+        only_got = [r for r in got if r not in set(want)][:5]
+        only_want = [r for r in want if r not in set(got)][:5]
+        raise AssertionError(
+            f"{len(got)} rows vs {len(want)} expected; only in result: {only_got}; "
+            f"only expected: {only_want}"
+        )
