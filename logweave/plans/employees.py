@@ -24,7 +24,7 @@ from logweave.operators.employees import (
 )
 from logweave.operators.hierarchy import chain_depths
 from logweave.session import new_work_dir
-from logweave.sinks.batches import read_batches, replace_batches
+from logweave.sinks.batches import parse_batch_file_name, read_batches, replace_batches
 from logweave.sinks.fs import ClusterFs
 from logweave.sinks.partitioned import (
     compact_partitions as compact_partitioned_tsv,
@@ -35,6 +35,7 @@ from logweave.sinks.partitioned import (
     write_tsv_partitioned,
 )
 from logweave.sources.tables import read_table
+from logweave.sources.text import read_lines
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,12 +273,32 @@ def load_employee_batches(spark: SparkSession, lines: DataFrame, root: str) -> N
     replace_batches(spark, rows, root, batches)
 
 
+def load_employee_file(spark: SparkSession, path: str, root: str) -> tuple[str, str]:
+    """Load one employee file as batch <dataset>-<batch>.txt, replacing that batch whole.
+
+    The name is checked before anything is read: an invalid name raises and writes nothing.
+    A failed load leaves the previous version of the batch in place.
+    """
+    dataset, batch = parse_batch_file_name(path)
+    lines = read_lines(spark, path)
+    rows = permissive_scan(lines).select(
+        F.lit(dataset).alias("dataset"), F.lit(batch).alias("batch"), *EMP_FIELDS, "y"
+    )
+    replace_batches(spark, rows, root, [(dataset, batch)])
+    return dataset, batch
+
+
+def read_employee_batches(spark: SparkSession, root: str) -> DataFrame | None:
+    """Everything a batch root holds: dataset, batch, y and the eight fields."""
+    stored = read_batches(spark, root, EMP_SCHEMA)
+    return None if stored is None else stored.select("dataset", "batch", "y", *EMP_FIELDS)
+
+
 def emp_rerun_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every employee file as a replaceable batch and return what the store holds."""
     root = new_work_dir(spark, "emp-batches")
     load_employee_batches(spark, _lines(spark, data_dir), root)
-    stored = read_batches(spark, root, EMP_SCHEMA)
-    return stored.select("dataset", "batch", "y", *EMP_FIELDS)
+    return read_employee_batches(spark, root)
 
 
 EMP_RERUN_LOAD_SQL = f"""
