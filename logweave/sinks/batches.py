@@ -44,8 +44,11 @@ def replace_batches(spark: SparkSession, rows: DataFrame, root: str,
     root = root.rstrip("/")
     staging = f"{root}/_staging-{run}"
     fs = ClusterFs(spark)
+    # Rebalance on the folder keys: each (dataset, batch, year) is written by few tasks instead
+    # of one file per task, while adaptive execution still splits a very large year.
     (
-        rows.write.mode("errorifexists")
+        rows.hint("rebalance", "dataset", "batch", by)
+        .write.mode("errorifexists")
         .partitionBy("dataset", "batch", by)
         .options(**_TSV_WRITE_OPTIONS)
         .csv(staging)

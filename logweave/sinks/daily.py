@@ -76,7 +76,7 @@ def load_files_by_day(spark: SparkSession, good: DataFrame, bad: DataFrame, root
         staged_good = kept.unionByName(good)
     else:
         staged_good = good
-    staged_good.write.partitionBy("day").parquet(f"{staging}/good")
+    staged_good.hint("rebalance", "day").write.partitionBy("day").parquet(f"{staging}/good")
 
     q_path = f"{root}/quarantine"
     kept_bad = (spark.read.schema(bad_schema).parquet(q_path).join(files, "file_name", "left_anti")

@@ -52,6 +52,9 @@ def write_tsv_partitioned(df: DataFrame, path: str, by: str | list[str],
     keys = [by] if isinstance(by, str) else list(by)
     if one_file_per_partition:
         df = df.repartition(*keys)
+    else:
+        # Few files per key folder; adaptive execution may still split a very large key.
+        df = df.hint("rebalance", *keys)
     writer = df.write.mode(mode).partitionBy(*keys).options(**_TSV_WRITE_OPTIONS)
     if compression:
         writer = writer.option("compression", compression)
