@@ -677,3 +677,29 @@ def run_log_reports(spark: SparkSession, data_dir: str, out_root: str,
 def log_reports_entry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report runner over the data folder's log, writing to a fresh output folder."""
     return run_log_reports(spark, data_dir, new_work_dir(spark, "log-reports"))
+
+
+def pv_uv_by_domain_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views and unique visitors (distinct trimmed client addresses) per site and day.
+
+    Rows without a readable access time are left out; NULL and empty addresses are not visitors.
+    The distinct count is planned as a (site, day, address) pre-aggregation, so a hot site never
+    gathers its raw rows in one task.
+    """
+    log = _log(spark, data_dir).select(
+        trim_ctl("domain").alias("domain"),
+        F.to_date(access_ts("access_time")).alias("day"),
+        trim_ctl("ip").alias("ip"),
+    ).filter(F.col("day").isNotNull())
+    visitor = F.when(F.length("ip") > 0, F.col("ip"))
+    return log.groupBy("domain", "day").agg(
+        F.count(F.lit(1)).alias("pv"), F.countDistinct(visitor).alias("uv")
+    )
+
+
+PV_UV_BY_DOMAIN_DAY_SQL = f"""
+SELECT domain, day, count(*) AS pv, count(DISTINCT CASE WHEN length(ip) > 0 THEN ip END) AS uv
+FROM (SELECT {_trim_sql('domain')} AS domain, CAST({_access_ts_sql('access_time')} AS DATE) AS day,
+             {_trim_sql('ip')} AS ip FROM access_log)
+WHERE day IS NOT NULL GROUP BY 1, 2
+"""

@@ -60,6 +60,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast a lookup side only after counting it; above the limit it stays a shuffled join."""
-    n = df.count()
+    """Broadcast a lookup side only after checking its size; above the limit it stays shuffled.
+
+    The check counts at most max_rows + 1 rows, so a side that turns out to be large is not read
+    in full just to decide. A shuffled join still gets adaptive skew splitting.
+    """
+    n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

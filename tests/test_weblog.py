@@ -127,3 +127,11 @@ def test_daily_ingest_is_rerunnable_and_keeps_other_files(spark, tmp_dir):
     assert snapshot() == (good, bad)
     assert all(len(data_files(spark, f"{tmp_dir}/good/{d}")) >= 1
                for d in ("day=2026-03-02", "day=2026-03-03"))
+
+
+def test_broadcast_only_below_the_row_limit(spark):
+    from logweave.session import broadcast_if_small
+
+    small = spark.range(3)
+    assert broadcast_if_small(small, max_rows=2) is small
+    assert broadcast_if_small(small, max_rows=3) is not small
