@@ -16,6 +16,9 @@ from logweave.functions.numbers import (
     long_or_zero,
     strict_int,
     strict_long,
+    to_double,
+    to_int,
+    to_long,
 )
 from logweave.functions.text import (
     CONTROL_AND_SPACE,
@@ -39,5 +42,5 @@ __all__ = [
     "decimal_double", "decode_utf8", "double_or_default", "field", "float_literal_double",
     "hire_year", "hour_of_file_name", "int_or_default", "ip_prefix", "is_blank", "is_valid_long",
     "jvm_split", "long_or_zero", "normalize_access_time", "plain_split", "strict_int",
-    "strict_long", "trim_ctl", "url_path", "url_without_query",
+    "strict_long", "to_double", "to_int", "to_long", "trim_ctl", "url_path", "url_without_query",
 ]

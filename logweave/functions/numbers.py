@@ -58,6 +58,32 @@ def float_literal_double(c) -> Column:
     return F.when(t.rlike(FLOAT_LITERAL_SHAPE), t.try_cast("double"))
 
 
+def _lenient(parsed: Column, c, default) -> Column:
+    """Blank gives the default; a value that does not parse (junk, overflow) gives 0."""
+    t = trim_ctl(c)
+    blank = t.isNull() | (F.length(t) == 0)
+    return F.when(blank, F.lit(default)).otherwise(F.coalesce(parsed, F.lit(0).cast(parsed_type(default))))
+
+
+def parsed_type(default) -> str:
+    return "double" if isinstance(default, float) else "bigint"
+
+
+def to_int(c, default: int = 0) -> Column:
+    """Lenient 32-bit integer: blank gives `default`, junk or overflow gives 0."""
+    return _lenient(strict_int(c, trim=True), c, default).cast("int")
+
+
+def to_long(c, default: int = 0) -> Column:
+    """Lenient 64-bit integer: blank gives `default`, junk or overflow gives 0."""
+    return _lenient(strict_long(c), c, default).cast("bigint")
+
+
+def to_double(c, default: float = 0.0) -> Column:
+    """Lenient floating point: blank gives `default`, anything unreadable gives 0.0."""
+    return _lenient(float_literal_double(c), c, float(default)).cast("double")
+
+
 def int_or_default(c, default: int = 0) -> Column:
     """Trimmed 32-bit integer; blank or junk gives the default."""
     return F.coalesce(strict_int(c, trim=True), F.lit(default))

@@ -120,6 +120,13 @@ def split_rejects(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return parsed.filter(F.col("error").isNull()), parsed.filter(F.col("error").isNotNull())
 
 
+def with_hire_year(df: DataFrame, mode: str = "prefix", hiredate_col: str = "hiredate",
+                   out_col: str = "y") -> DataFrame:
+    """Add the text partition key of the hire date: 'prefix' (first four characters) or
+    'before_dash' (text before the first '-')."""
+    return df.withColumn(out_col, hire_year(hiredate_col, mode))
+
+
 def year_of_line(line_col: str = "line") -> F.Column:
     """Routing key of a raw line: its fifth field up to the first '-' (NULL with fewer fields)."""
     return hire_year(field(plain_split(line_col, "\t"), 5), "before_dash")

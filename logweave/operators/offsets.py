@@ -104,3 +104,15 @@ def consume_from_ledger(messages: DataFrame, ledger: DataFrame, group: str) -> D
         F.coalesce("end", "saved").alias("next_offset"),
         F.coalesce("consumed", F.lit(0).cast("bigint")).alias("consumed"),
     )
+
+
+def starting_positions(ledger: DataFrame, group: str, partitions: DataFrame) -> DataFrame:
+    """(topic, partition, offset) to start a new query of a group: saved, or -2 for earliest.
+
+    `partitions` lists every (topic, partition) the query will read, because a source given
+    explicit starting offsets must be told about all of them.
+    """
+    saved = saved_positions(ledger, group).select("topic", "partition", "next_offset")
+    return partitions.select("topic", "partition").distinct().join(
+        saved, ["topic", "partition"], "left"
+    ).select("topic", "partition", F.coalesce("next_offset", F.lit(-2)).alias("offset"))

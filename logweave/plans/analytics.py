@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweave.operators.common import register_sql
 from logweave.operators.ranking import order_by_metric, top_k
 from logweave.operators.words import tokens, word_count as count_words
 from logweave.sources.tables import read_table
@@ -69,8 +70,7 @@ def register_likes_sql(spark: SparkSession, likes: DataFrame, view: str = "likes
     likes_num counts the items of a comma-separated list like the JVM's String.split: empty items
     inside count, trailing empty items do not, '' is one item and ',,' none.
     """
-    likes.createOrReplaceTempView(view)
-    spark.sql(LIKES_NUM_FUNCTION_SQL)
+    register_sql(spark, [LIKES_NUM_FUNCTION_SQL], **{view: likes})
 
 
 def likes_num_sql(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -148,3 +148,33 @@ def test_decode_replaces_invalid_bytes(spark):
     values = [bytearray(b"a,b"), bytearray(b"a\xff,b"), None]
     got = apply(spark, values, decode_utf8("c"), dtype="binary")
     assert got == ["a,b", "a�,b", None]
+
+
+def test_lenient_numbers_give_default_only_for_blank(spark):
+    from logweave.functions import to_double, to_int, to_long
+
+    values = ["", "  ", None, "7", " 8 ", "x", "99999999999", "1.5"]
+    assert apply(spark, values, to_int("c", 5)) == [5, 5, 5, 7, 8, 0, 0, 0]
+    assert apply(spark, values, to_long("c", 5)) == [5, 5, 5, 7, 8, 0, 99999999999, 0]
+    assert apply(spark, values, to_double("c", 2.5)) == [2.5, 2.5, 2.5, 7.0, 8.0, 0.0, 99999999999.0, 1.5]
+
+
+def test_split_fields_find_and_count(spark):
+    from logweave.operators.common import count_rows, find_rows, split_fields
+
+    lines = spark.createDataFrame([("2018-09-04,G301",), ("2018-09-04",), ("a,b,c",)], "line string")
+    got = [tuple(r) for r in split_fields(lines, ",", ["date", "user"]).collect()]
+    assert got == [("2018-09-04", "G301"), ("2018-09-04", None), ("a", "b")]
+    people = spark.createDataFrame([(3, 20), (1, 70), (2, None)], "id int, age int")
+    assert [r["id"] for r in find_rows(people, F.col("age") >= 18).collect()] == [1, 3]
+    assert count_rows(people).first()["count"] == 3
+    assert count_rows(people, F.col("age") > 60).first()["count"] == 1
+
+
+def test_event_bodies_are_decoded_and_trimmed(spark):
+    from logweave.operators.messages import decode_event_body
+
+    # Made-up event bodies: padded, newline-terminated and one with a broken byte.
+    df = spark.createDataFrame([(bytearray(b"  a,b\n"),), (bytearray(b"\xfe c "),), (None,)],
+                               "value binary")
+    assert [r["body"] for r in decode_event_body(df).collect()] == ["a,b", "� c", None]

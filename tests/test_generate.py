@@ -1,0 +1,31 @@
+"""The synthetic log generator is deterministic, distributed and shaped like a raw log."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from logweave.functions import access_ts, is_valid_long
+from logweave.sources.generate import DEFAULT_DOMAINS, generate_access_log, write_access_log
+from logweave.sources.text import read_access_log_tsv
+
+
+def test_same_rows_for_any_partition_count(spark):
+    a = generate_access_log(spark, 2000, seed=7, partitions=1)
+    b = generate_access_log(spark, 2000, seed=7, partitions=13)
+    assert sorted(tuple(r) for r in a.collect()) == sorted(tuple(r) for r in b.collect())
+    c = generate_access_log(spark, 2000, seed=8, partitions=4)
+    assert sorted(tuple(r) for r in a.collect()) != sorted(tuple(r) for r in c.collect())
+
+
+def test_shape_and_junk_share(spark, tmp_dir):
+    df = generate_access_log(spark, 20000, seed=1)
+    stats = df.agg(
+        F.avg((~is_valid_long("traffic")).cast("int")).alias("junk"),
+        F.count_if(access_ts("access_time").isNull()).alias("bad_time"),
+        F.countDistinct("domain").alias("domains"),
+    ).first()
+    assert abs(stats["junk"] - 26 / 501) < 0.01
+    assert stats["bad_time"] == 0 and stats["domains"] == len(DEFAULT_DOMAINS)
+    write_access_log(df, f"{tmp_dir}/log")
+    back = read_access_log_tsv(spark, f"{tmp_dir}/log")
+    assert back.count() == 20000
