@@ -31,6 +31,7 @@ from logweave.sinks.partitioned import (
 )
 from logweave.sinks.partitioned import (
     read_tsv_partitioned,
+    replace_folder,
     write_lines_by_key,
     write_tsv_partitioned,
 )
@@ -184,12 +185,15 @@ def store_by_year(spark: SparkSession, rows: DataFrame, out: str,
     """Write rows as TSV under <out>/y=<year>/, then merge each year into one file.
 
     Rows are first written in parallel to a staging folder owned by this run; compaction then
-    rewrites each year as one file in `out` (replacing the whole previous output) and the
-    staging folder is removed.
+    rewrites each year as one file, the result replaces the whole previous output by rename
+    (the previous output is kept under a hidden _superseded folder) and the staging folder is
+    removed.
     """
     staging = new_work_dir(spark, "year-staging")
-    write_tsv_partitioned(rows, staging, "y", compression=compression)
-    compact_partitioned_tsv(spark, staging, out, "y", EMP_WITH_YEAR_SCHEMA, compression)
+    write_tsv_partitioned(rows, f"{staging}/parts", "y", compression=compression)
+    compact_partitioned_tsv(spark, f"{staging}/parts", f"{staging}/merged", "y",
+                            EMP_WITH_YEAR_SCHEMA, compression)
+    replace_folder(spark, f"{staging}/merged", out)
     ClusterFs(spark).remove_own_tree(staging)
 
 
@@ -211,9 +215,7 @@ def emp_strict_partition_by_year(spark: SparkSession, data_dir: str,
     """Strict load: accepted rows stored by hire year, rejected lines kept in a quarantine."""
     out = new_work_dir(spark, "emp-strict")
     accepted, rejected = split_rejects(strict_parse(_lines(spark, data_dir)))
-    rejected.select("file_name", "line_no", "line", "error").write.mode("overwrite").parquet(
-        f"{out}/rejects"
-    )
+    rejected.select("file_name", "line_no", "line", "error").write.parquet(f"{out}/rejects")
     rows = accepted.select(*EMP_FIELDS).withColumn("y", F.substring("hiredate", 1, 4))
     store_by_year(spark, rows, f"{out}/accepted", compression)
     # Returned as computed: an empty hire date has year '' here, while the stored copy puts it

@@ -657,6 +657,8 @@ def run_log_reports(spark: SparkSession, data_dir: str, out_root: str,
                     top_provinces_k: int = 40, top_urls_k: int = 1) -> DataFrame:
     """Run the four core log reports on one log input and write each as Parquet under out_root.
 
+    out_root/<report> must not exist yet; each run writes to a new folder.
+
     Each report reads only the columns it needs from the columnar log, so the four scans are
     pruned rather than cached. Returns one row per report: its name, path and row count.
     """
@@ -669,7 +671,7 @@ def run_log_reports(spark: SparkSession, data_dir: str, out_root: str,
     summary = []
     for name, df in reports.items():
         path = f"{out_root}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
         summary.append((name, path, spark.read.parquet(path).count()))
     return spark.createDataFrame(summary, "report string, path string, rows bigint")
 

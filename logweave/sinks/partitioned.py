@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -42,7 +44,7 @@ def _check_codec(compression: str | None) -> None:
 
 def write_tsv_partitioned(df: DataFrame, path: str, by: str | list[str],
                           compression: str | None = None, one_file_per_partition: bool = False,
-                          mode: str = "overwrite") -> None:
+                          mode: str = "errorifexists") -> None:
     """Write tab-separated text with one <by>=<value> folder per key; the key is not in the files.
 
     A NULL key lands in Spark's default partition folder. With one_file_per_partition every key
@@ -75,7 +77,7 @@ def compact_partitions(spark: SparkSession, src: str, dst: str, by: str, schema:
     """Rewrite a partitioned TSV dataset so every <by> folder holds exactly one file.
 
     The source is only read: writing over the folder being read would lose data, so dst must be
-    a different folder outside src. Rows and their text are unchanged.
+    a new folder outside src. Rows and their text are unchanged.
     """
     s, d = src.rstrip("/"), dst.rstrip("/")
     if s == d or d.startswith(s + "/") or s.startswith(d + "/"):
@@ -85,7 +87,7 @@ def compact_partitions(spark: SparkSession, src: str, dst: str, by: str, schema:
 
 
 def write_lines_by_key(lines: DataFrame, path: str, key: str = "y", line_col: str = "line",
-                       mode: str = "overwrite") -> None:
+                       mode: str = "errorifexists") -> None:
     """Route each unchanged line into the single file of its key (<key>=<value>/part-...).
 
     The text is written as it came, so '2850.00' is never re-rendered as a number.
@@ -105,3 +107,19 @@ def data_files(spark: SparkSession, folder: str) -> list[str]:
         name for name in ClusterFs(spark).list_files(folder)
         if not name.startswith(("_", "."))
     ]
+
+
+def replace_folder(spark: SparkSession, staged: str, target: str) -> None:
+    """Put a fully written staged folder in place of target with renames.
+
+    An existing target is moved to a hidden sibling <parent>/_superseded/<name>-<id> (readers of
+    the parent skip names starting with '_'), never deleted.
+    """
+    fs = ClusterFs(spark)
+    target = target.rstrip("/")
+    parent, name = target.rsplit("/", 1)
+    if fs.exists(target):
+        fs.mkdirs(f"{parent}/_superseded")
+        fs.rename(target, f"{parent}/_superseded/{name}-{uuid.uuid4().hex[:12]}")
+    fs.mkdirs(parent)
+    fs.rename(staged, target)

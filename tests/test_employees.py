@@ -72,13 +72,17 @@ def test_year_store_writes_one_file_per_year_and_default_partition(spark, tmp_di
     back = read_tsv_partitioned(spark, out, EMP_WITH_YEAR_SCHEMA)
     assert sorted(r["y"] or "" for r in back.collect()) == ["", "1915", "1981"]
     assert not [d for d in os.listdir(tmp_dir) if d != "by_year"]
+    store_by_year(spark, df, out)
+    assert sorted(ClusterFs(spark).list_dirs(out)) == dirs
+    assert len(os.listdir(os.path.join(tmp_dir, "_superseded"))) == 1
 
 
 @pytest.mark.parametrize("codec", COMPRESSION_CODECS)
 def test_compression_codecs_round_trip(spark, tmp_dir, codec):
     df = permissive_scan(lines_df(spark, [SAMPLE, SAMPLE.replace("1915", "1981")]))
-    write_tsv_partitioned(df, tmp_dir, "y", compression=codec)
-    back = read_tsv_partitioned(spark, tmp_dir, EMP_WITH_YEAR_SCHEMA)
+    out = f"{tmp_dir}/{codec}"
+    write_tsv_partitioned(df, out, "y", compression=codec)
+    back = read_tsv_partitioned(spark, out, EMP_WITH_YEAR_SCHEMA)
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
 
 
@@ -92,10 +96,11 @@ def test_compaction_never_overwrites_its_input(spark, tmp_dir):
 def test_lines_by_year_keep_text_unchanged(spark, tmp_dir):
     lines = spark.createDataFrame([("1915", SAMPLE), ("1915", SAMPLE), ("1981", "x\t1981")],
                                   "y string, line string")
-    write_lines_by_key(lines.repartition(3), tmp_dir, "y")
-    files = data_files(spark, f"{tmp_dir}/y=1915")
+    out = f"{tmp_dir}/lines"
+    write_lines_by_key(lines.repartition(3), out, "y")
+    files = data_files(spark, f"{out}/y=1915")
     assert len(files) == 1
-    with open(os.path.join(tmp_dir, "y=1915", files[0])) as f:
+    with open(os.path.join(out, "y=1915", files[0])) as f:
         assert f.read() == f"{SAMPLE}\n{SAMPLE}\n"
 
 
