@@ -65,3 +65,25 @@ def test_resume_and_consume_leave_no_gap_or_overlap(spark):
 def test_starting_offsets_json_names_every_partition():
     assert starting_offsets_json([("t", 0, 6), ("t", 1, -2), ("u", 0, 3)]) == (
         '{"t": {"0": 6, "1": -2}, "u": {"0": 3}}')
+
+
+def test_ledger_table_commits_in_one_transaction(spark):
+    import uuid
+
+    from logweave.sources.jdbc import commit_offsets_to_table, derby_url, offset_ledger_table
+
+    ledger = offset_ledger_table(spark, derby_url(f"l{uuid.uuid4().hex[:8]}", in_memory=True))
+    ranges = spark.createDataFrame([("t", p, 100) for p in range(10)],
+                                   "topic string, partition int, until_offset bigint")
+    commit_offsets_to_table(ledger, ranges, "g", mode="insert")
+    with pytest.raises(Exception):
+        commit_offsets_to_table(ledger, ranges, "g", mode="insert")
+    bumped = ranges.selectExpr("topic", "partition", "999 AS until_offset")
+    commit_offsets_to_table(ledger, bumped, "g", mode="update")
+    commit_offsets_to_table(ledger, ranges.limit(1), "h")
+    with pytest.raises(Exception):
+        commit_offsets_to_table(ledger, bumped, "h", mode="update")
+    rows = ledger.read().collect()
+    assert sorted((r["group_id"], r["next_offset"]) for r in rows) == [("g", 999)] * 10 + [("h", 100)]
+    positions = saved_positions(ledger.read())
+    assert positions.filter("group_id = 'g'").count() == 10
