@@ -85,7 +85,7 @@ CASE WHEN likes IS NULL THEN NULL
      ELSE string_split(regexp_replace(likes, ',+$', ''), ',') END
 """
 
-LIKES_NUM_SQL_REFERENCE = f"""
+LIKES_NUM_SQL = f"""
 SELECT name, likes, CAST(len({_LIKES_ITEMS_DUCK}) AS INTEGER) AS likes_num FROM likes
 """
 

@@ -87,3 +87,14 @@ def test_ledger_table_commits_in_one_transaction(spark):
     assert sorted((r["group_id"], r["next_offset"]) for r in rows) == [("g", 999)] * 10 + [("h", 100)]
     positions = saved_positions(ledger.read())
     assert positions.filter("group_id = 'g'").count() == 10
+
+
+def test_starting_positions_cover_every_partition(spark):
+    from logweave.operators.offsets import starting_positions
+
+    ledger = spark.createDataFrame([("g", "t", 0, 6, at(1)), ("g", "t", 0, 9, at(2)),
+                                    ("h", "t", 1, 4, at(1))], LEDGER)
+    parts = spark.createDataFrame([("t", 0), ("t", 1), ("u", 0)], "topic string, partition int")
+    rows = sorted(tuple(r) for r in starting_positions(ledger, "g", parts).collect())
+    assert rows == [("t", 0, 9), ("t", 1, -2), ("u", 0, -2)]
+    assert starting_offsets_json(rows) == '{"t": {"0": 9, "1": -2}, "u": {"0": -2}}'
