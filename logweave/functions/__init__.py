@@ -1,6 +1,7 @@
 """Native column expressions (no Python UDFs) used by every job in the package."""
 
 from logweave.functions.binary import decode_utf8
+from logweave.functions.sketches import approx_distinct
 from logweave.functions.files import (
     batch_file_valid,
     batch_of_file,
@@ -38,7 +39,7 @@ from logweave.functions.weblog import (
 )
 
 __all__ = [
-    "CONTROL_AND_SPACE", "access_ts", "batch_file_valid", "batch_of_file", "date_parts",
+    "CONTROL_AND_SPACE", "access_ts", "approx_distinct", "batch_file_valid", "batch_of_file", "date_parts",
     "decimal_double", "decode_utf8", "double_or_default", "field", "float_literal_double",
     "hire_year", "hour_of_file_name", "int_or_default", "ip_prefix", "is_blank", "is_valid_long",
     "jvm_split", "long_or_zero", "normalize_access_time", "plain_split", "strict_int",

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweave.functions import approx_distinct
 from logweave.operators.common import register_sql
 from logweave.operators.ranking import order_by_metric, top_k
 from logweave.operators.words import tokens, word_count as count_words
@@ -43,11 +44,12 @@ SELECT visit_date, count(*) AS pv, count(DISTINCT visitor) AS uv FROM visits GRO
 """
 
 
-def approx_uv_by_day(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimate of distinct visitors per day; one pass, mergeable partials."""
+def approx_uv_by_day(spark: SparkSession, data_dir: str, lg_config_k: int = 12) -> DataFrame:
+    """Estimated distinct visitors per day from mergeable HLL sketches (one pass, no shuffle of
+    visitor lists; exact for small days)."""
     visits = read_table(spark, data_dir, "visits")
     return visits.groupBy("visit_date").agg(
-        F.approx_count_distinct("visitor", rsd).alias("approx_uv")
+        approx_distinct("visitor", lg_config_k).alias("approx_uv")
     )
 
 

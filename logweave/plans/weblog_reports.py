@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions import (
     access_ts,
+    approx_distinct,
     float_literal_double,
     hour_of_file_name,
     is_valid_long,
@@ -534,13 +535,21 @@ FROM access_log GROUP BY 1
 """
 
 
-def approx_distinct_ips_by_domain(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimate of distinct client addresses per site (mergeable, one pass)."""
+def approx_distinct_ips_by_domain(spark: SparkSession, data_dir: str,
+                                  lg_config_k: int = 12) -> DataFrame:
+    """Estimated distinct client addresses per site from mergeable HLL sketches.
+
+    Each task builds one sketch per site and sketches are merged after the shuffle, so a hot site
+    costs a few kilobytes instead of its address list. Small sets stay in the sketch's exact
+    coupon-list mode (a site with one address gives exactly 1); large ones have a relative
+    standard error of about 1.04 / sqrt(2 ** lg_config_k), 1.6% by default.
+    """
     log = _log(spark, data_dir).select(
         trim_ctl("domain").alias("domain"), trim_ctl("ip").alias("ip")
     )
-    ip = F.when(F.length("ip") > 0, F.col("ip"))
-    return log.groupBy("domain").agg(F.approx_count_distinct(ip, rsd).alias("approx_ips"))
+    return log.groupBy("domain").agg(
+        approx_distinct(F.when(F.length("ip") > 0, F.col("ip")), lg_config_k).alias("approx_ips")
+    )
 
 
 def approx_traffic_quantiles_by_domain(spark: SparkSession, data_dir: str,
