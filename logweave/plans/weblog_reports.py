@@ -714,3 +714,55 @@ FROM (SELECT {_trim_sql('domain')} AS domain, CAST({_access_ts_sql('access_time'
              {_trim_sql('ip')} AS ip FROM access_log)
 WHERE day IS NOT NULL GROUP BY 1, 2
 """
+
+
+def late_rows_by_edge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late late rows are: rows per edge server and whole hours behind their file's hour.
+
+    An hourly file access-<yyyyMMddHH>-<edge>.log should hold rows of that hour; a row whose own
+    time is earlier is late by lag_hours = ceil(seconds behind / 3600). The distribution tells
+    how much lateness a streaming watermark must allow. Rows without a readable time, or from
+    files without an hour in their name, are left out.
+    """
+    log = _log(spark, data_dir).select(
+        F.regexp_extract("file_name", r"-([^-]+)\.log$", 1).alias("edge"),
+        access_ts("access_time").alias("ts"),
+        hour_of_file_name("file_name").alias("file_hour"),
+    )
+    late = log.filter(F.col("ts") < F.col("file_hour")).withColumn(
+        "lag_hours", F.ceil(F.timestamp_diff("SECOND", "ts", "file_hour") / 3600).cast("int")
+    )
+    return late.groupBy("edge", "lag_hours").agg(F.count(F.lit(1)).alias("rows"))
+
+
+LATE_ROWS_BY_EDGE_SQL = f"""
+SELECT edge, CAST(ceil(date_diff('second', ts, fh) / 3600.0) AS INTEGER) AS lag_hours, count(*) AS rows
+FROM (SELECT regexp_extract(file_name, '-([^-]+)\\.log$', 1) AS edge, {_access_ts_sql('access_time')} AS ts,
+             TRY_CAST(try_strptime(regexp_extract(file_name, '^access-([0-9]{{10}})-', 1), '%Y%m%d%H') AS TIMESTAMP) AS fh
+      FROM access_log)
+WHERE ts < fh GROUP BY 1, 2
+"""
+
+
+def top_resources_by_province(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """The n most requested host-and-path resources of each province, rank 1..n.
+
+    Ties go to the smaller resource in code-point order, NULL last; repeats count each time.
+    """
+    logp = _province_log(spark, data_dir, "url").withColumn("resource", url_without_query("url"))
+    hits = logp.groupBy("province", "resource").agg(F.count(F.lit(1)).alias("hits"))
+    ranked = top_n_per_group(
+        hits, ["province"], [F.col("hits").desc(), F.col("resource").asc_nulls_last()], n
+    )
+    return ranked.select("province", F.col("rank").cast("int").alias("rank"), "resource", "hits")
+
+
+TOP_RESOURCES_BY_PROVINCE_SQL = f"""
+SELECT province, rank, resource, hits FROM (
+  SELECT province, resource, hits,
+         CAST(row_number() OVER (PARTITION BY province ORDER BY hits DESC, resource ASC NULLS LAST) AS INTEGER) AS rank
+  FROM (SELECT {_PROVINCE_SQL} AS province, {_url_without_query_sql('l.url')} AS resource, count(*) AS hits
+        FROM access_log l LEFT JOIN {_EFFECTIVE_PREFIXES_SQL} p ON {_ip_prefix_sql('l.ip')} = p.prefix
+        GROUP BY 1, 2))
+WHERE rank <= 3
+"""

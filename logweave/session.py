@@ -11,22 +11,35 @@ from pyspark.sql import functions as F
 # ones fall back to a shuffled join that adaptive execution can split when a key is hot.
 DEFAULT_BROADCAST_ROW_LIMIT = 1_000_000
 
+# Settings for large inputs. Shuffles start wide and adaptive execution coalesces them to about
+# the advisory size per task, splits skewed join partitions and rebalanced writes, and turns a
+# join into a broadcast when the runtime size of one side is small.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 
 
 def build_session(app_name: str = "logweave", master: str | None = None,
+                  shuffle_partitions: int | None = None,
                   extra_conf: dict[str, str] | None = None) -> SparkSession:
-    """A session with adaptive execution and skew-join splitting on."""
+    """A session with adaptive execution, skew splitting and large-input split sizes.
+
+    shuffle_partitions is the initial width of every shuffle (for 100 TB, a few thousand);
+    adaptive execution merges small partitions afterwards.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(extra_conf or {})}.items():
+    conf = dict(RECOMMENDED_CONF)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    for key, value in {**conf, **(extra_conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
