@@ -13,22 +13,38 @@ ACCESS_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 _TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
+# A substring length that always reaches the end of the value.
+_TO_END = 2**31 - 1
+
+
+def remove_first(c, text: str) -> Column:
+    """The value with the first occurrence of `text` taken out (unchanged when absent)."""
+    col = as_col(c)
+    i = F.instr(col, text)
+    return F.when(
+        i > 0, F.concat(F.substring(col, F.lit(1), i - 1), F.substring(col, i + len(text), F.lit(_TO_END)))
+    ).otherwise(col)
+
+
 def url_path(c) -> Column:
     """Path of a request URL as the core log report defines it.
 
     Trim, remove the first '//', then take from the first '/' up to the next '?'. No '/' at all, or a
     '?' before the first '/', gives ''. Fragments and inner spaces stay. NULL stays NULL.
+    Plain position arithmetic, no regular expression.
     """
-    t = trim_ctl(c)
-    no_scheme = F.regexp_replace(t, r"(?s)^(.*?)//", "$1")
-    return F.regexp_extract(no_scheme, r"(?s)^[^/?]*(/[^?]*)", 1)
+    s = remove_first(trim_ctl(c), "//")
+    slash, question = F.instr(s, "/"), F.instr(s, "?")
+    return (
+        F.when(s.isNull(), F.lit(None).cast("string"))
+        .when((slash == 0) | ((question > 0) & (question < slash)), F.lit(""))
+        .otherwise(F.substring_index(F.substring(s, slash, F.lit(_TO_END)), "?", 1))
+    )
 
 
 def url_without_query(c) -> Column:
     """Host and path of a request URL: trim, drop the first 'https://' anywhere, cut at the first '?'."""
-    t = trim_ctl(c)
-    no_https = F.regexp_replace(t, r"(?s)^(.*?)https://", "$1")
-    return F.substring_index(no_https, "?", 1)
+    return F.substring_index(remove_first(trim_ctl(c), "https://"), "?", 1)
 
 
 def ip_prefix(c) -> Column:
