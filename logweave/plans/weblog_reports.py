@@ -506,7 +506,8 @@ def hourly_pv_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     log = _log(spark, data_dir).withColumn("_ts", access_ts("access_time"))
     return (
         log.filter(F.col("_ts").isNotNull())
-        .groupBy(trim_ctl("domain").alias("domain"), F.date_trunc("hour", "_ts").alias("hour"))
+        # A one-hour tumbling window keeps the type without zone (date_trunc would add one).
+        .groupBy(trim_ctl("domain").alias("domain"), F.window("_ts", "1 hour").start.alias("hour"))
         .agg(F.count(F.lit(1)).alias("pv"))
     )
 
