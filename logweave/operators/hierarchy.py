@@ -39,9 +39,10 @@ def chain_depths(nodes: DataFrame, node_col: str = "emp_no", parent_col: str = "
         F.when(F.col("next").isNull(), F.col("node")).alias("top"),
         F.when(F.col("next").isNull(), F.lit(0)).alias("depth"),
     ).checkpoint()
-    finished = state.filter("done").count()
+    totals = state.agg(F.count(F.lit(1)), F.count_if("done")).first()
+    nodes_total, finished = totals[0], totals[1]
     for _ in range(max_rounds):
-        if finished == state.count():
+        if finished == nodes_total:
             break
         target = state.select(
             F.col("node").alias("p"), F.col("ptr").alias("p_ptr"), F.col("dist").alias("p_dist"),

@@ -554,11 +554,12 @@ def approx_distinct_ips_by_domain(spark: SparkSession, data_dir: str,
 
 
 def approx_traffic_quantiles_by_domain(spark: SparkSession, data_dir: str,
-                                       accuracy: int = 10000) -> DataFrame:
+                                       accuracy: int = 1000) -> DataFrame:
     """Approximate median and 95th percentile of valid integer traffic per site.
 
     percentile_approx keeps a bounded quantile summary per group and merges partial summaries,
-    so a hot site never needs its values in one place. Its rank error is n / accuracy.
+    so a hot site never needs its values in one place. Its rank error is at most n / accuracy
+    (0.1% by default); the summary size, and so the memory per site, grows with accuracy.
     """
     log = _log(spark, data_dir).select(
         trim_ctl("domain").alias("domain"), strict_long("traffic").alias("t")
