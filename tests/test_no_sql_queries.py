@@ -16,19 +16,26 @@ from logweave.operators.employees import (
     snapshot_candidates,
     with_batch,
 )
+import os
+
+import pytest
+
 from logweave.plans import analytics, streams, weblog_reports as reports
-from tests.conftest import data_dir
+from tests.conftest import DATA_ROOT, data_dir
 
 FOLDER = data_dir("0.01")
+# The generated tables and the small copy full of NULLs, repeated rows and repeated keys.
+FOLDERS = [FOLDER, os.path.join(DATA_ROOT, "odd")]
 
 
 def rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-def test_approx_quantiles_are_within_the_rank_tolerance(spark):
-    got = {r["domain"]: r for r in reports.approx_traffic_quantiles_by_domain(spark, FOLDER).collect()}
-    log = spark.read.parquet(f"{FOLDER}/access_log.parquet").select(
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_approx_quantiles_are_within_the_rank_tolerance(spark, folder):
+    got = {r["domain"]: r for r in reports.approx_traffic_quantiles_by_domain(spark, folder).collect()}
+    log = spark.read.parquet(f"{folder}/access_log.parquet").select(
         trim_ctl("domain").alias("domain"), strict_long("traffic").alias("t")
     ).filter(F.col("t").isNotNull())
     w = Window.partitionBy("domain").orderBy("t")
@@ -48,28 +55,30 @@ def test_approx_quantiles_are_within_the_rank_tolerance(spark):
             assert lo - tol <= target <= hi + tol, (domain, col)
 
 
-def test_approx_distinct_counts_are_within_ten_percent(spark):
-    approx = dict(reports.approx_distinct_ips_by_domain(spark, FOLDER).collect())
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_approx_distinct_counts_are_within_ten_percent(spark, folder):
+    approx = dict(reports.approx_distinct_ips_by_domain(spark, folder).collect())
     exact = {r["domain"]: r["distinct_ips"]
-             for r in reports.distinct_ips_by_domain(spark, FOLDER).collect()}
+             for r in reports.distinct_ips_by_domain(spark, folder).collect()}
     assert set(approx) == set(exact)
     for k, v in exact.items():
         assert abs(approx[k] - v) <= 0.1 * v, k
         if v == 1:
             assert approx[k] == 1
-    uv = {r["visit_date"]: r["uv"] for r in analytics.uv_by_day(spark, FOLDER).collect()}
-    for day, est in analytics.approx_uv_by_day(spark, FOLDER).collect():
+    uv = {r["visit_date"]: r["uv"] for r in analytics.uv_by_day(spark, folder).collect()}
+    for day, est in analytics.approx_uv_by_day(spark, folder).collect():
         assert abs(est - uv[day]) <= 0.1 * uv[day]
 
 
-def test_stream_jobs_equal_the_same_transform_on_the_table(spark):
-    messages = spark.read.parquet(f"{FOLDER}/messages.parquet")
-    assert rows(streams.stream_traffic_by_domain_minute(spark, FOLDER)) == rows(
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_stream_jobs_equal_the_same_transform_on_the_table(spark, folder):
+    messages = spark.read.parquet(f"{folder}/messages.parquet")
+    assert rows(streams.stream_traffic_by_domain_minute(spark, folder)) == rows(
         msg.traffic_per_minute(messages))
-    assert rows(streams.flume_event_word_count(spark, FOLDER)) == rows(
+    assert rows(streams.flume_event_word_count(spark, folder)) == rows(
         msg.comma_word_counts(messages, msg.FLUME_TOPIC, trim_body=True))
-    lines = spark.read.parquet(f"{FOLDER}/word_files.parquet")
-    socket_counts = streams.stream_word_count_socket(spark, FOLDER)
+    lines = spark.read.parquet(f"{folder}/word_files.parquet")
+    socket_counts = streams.stream_word_count_socket(spark, folder)
     assert rows(socket_counts.drop("batch_id").groupBy("word").agg(F.sum("count"))) == rows(
         msg.space_word_counts(lines))
 
