@@ -42,8 +42,8 @@ def load_files_by_day(spark: SparkSession, good: DataFrame, bad: DataFrame, root
                       good_schema: str, bad_schema: str) -> None:
     """Replace the rows of the source files present in `good` or `bad` under root.
 
-    `good` carries day and file_name; `bad` carries file_name. Only the list of touched days
-    comes to the driver (one entry per day), to name the folders to swap.
+    `good` carries day and file_name; `bad` carries file_name. Only lists of touched days come
+    to the driver (one entry per day), to name the folders to swap.
     """
     fs = ClusterFs(spark)
     root = root.rstrip("/")
@@ -51,26 +51,34 @@ def load_files_by_day(spark: SparkSession, good: DataFrame, bad: DataFrame, root
     staging = f"{root}/_staging-{run}"
     superseded = f"{root}/_superseded/{run}"
 
-    # The load's source files, as a small (size-checked, broadcast) join side rather than a
-    # literal list, which would bloat the plan for loads of thousands of files.
-    files = broadcast_if_small(
-        good.select("file_name").union(bad.select("file_name")).distinct()
-    )
-    new_days = {r[0] for r in good.select("day").distinct().collect()}
-
+    good_path, q_path = f"{root}/good", f"{root}/quarantine"
     manifest_path = f"{root}/_manifest"
-    manifest = (spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path)
-                if fs.exists(manifest_path) else spark.createDataFrame([], MANIFEST_SCHEMA))
-    old_days = {
-        r[0] for r in manifest.join(files, "file_name", "left_semi").select("day").distinct().collect()
-    }
-    days = sorted(d for d in new_days | old_days if d is not None)
+    has_good, has_bad, has_manifest = (fs.exists(p) for p in (good_path, q_path, manifest_path))
+
+    # The load's source files, as a small (size-checked, broadcast) join side rather than a
+    # literal list, which would bloat the plan for loads of thousands of files. Only needed when
+    # earlier loads left rows to keep.
+    files = None
+    if has_good or has_bad or has_manifest:
+        files = broadcast_if_small(
+            good.select("file_name").union(bad.select("file_name")).distinct()
+        )
 
-    good_path = f"{root}/good"
-    if fs.exists(good_path) and days:
+    manifest = (spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path) if has_manifest
+                else spark.createDataFrame([], MANIFEST_SCHEMA))
+    old_days: set = set()
+    if has_manifest:
+        old_days = {
+            r[0] for r in
+            manifest.join(files, "file_name", "left_semi").select("day").distinct().collect()
+        }
+
+    if has_good:
+        new_days = {r[0] for r in good.select("day").distinct().collect()}
+        touched = sorted(d for d in new_days | old_days if d is not None)
         kept = (
             spark.read.schema(good_schema).parquet(good_path)
-            .filter(F.col("day").isin(days))
+            .filter(F.col("day").isin(touched))
             .join(files, "file_name", "left_anti")
         )
         staged_good = kept.unionByName(good)
@@ -78,16 +86,21 @@ def load_files_by_day(spark: SparkSession, good: DataFrame, bad: DataFrame, root
         staged_good = good
     staged_good.hint("rebalance", "day").write.partitionBy("day").parquet(f"{staging}/good")
 
-    q_path = f"{root}/quarantine"
     kept_bad = (spark.read.schema(bad_schema).parquet(q_path).join(files, "file_name", "left_anti")
-                if fs.exists(q_path) else spark.createDataFrame([], bad_schema))
+                if has_bad else spark.createDataFrame([], bad_schema))
     kept_bad.unionByName(bad).write.parquet(f"{staging}/quarantine")
 
-    new_manifest = manifest.join(files, "file_name", "left_anti").unionByName(
-        good.select("file_name", "day").distinct()
-    )
+    new_manifest = good.select("file_name", "day").distinct()
+    if has_manifest:
+        new_manifest = manifest.join(files, "file_name", "left_anti").unionByName(new_manifest)
     new_manifest.coalesce(1).write.parquet(f"{staging}/_manifest")
 
+    # Days to swap: those written now (listed, no query) and those that only lose rows.
+    staged_days = {
+        d.split("=", 1)[1] for d in fs.list_dirs(f"{staging}/good") if d.startswith("day=")
+    }
+    days = sorted(staged_days | {str(d) for d in old_days if d is not None})
+
     for day in days:
         _swap(fs, f"{staging}/good/day={day}", f"{good_path}/day={day}",
               f"{superseded}/good/day={day}")
