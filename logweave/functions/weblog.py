@@ -52,9 +52,21 @@ def ip_prefix(c) -> Column:
     return F.substring_index(trim_ctl(c), ".", 2)
 
 
+# The usual raw form, [yyyy-MM-dd HH:mm:ss], whose normalized text is simply the inner 19
+# characters. translate() is slow per row, so that form takes a substring instead.
+_BRACKETED_SHAPE = r"^\[[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\]$"
+
+
 def normalize_access_time(c) -> Column:
     """Turn every '/' into '-' and remove every '[' and ']'."""
-    return F.translate(as_col(c), "/[]", "-")
+    col = as_col(c)
+    simple = (
+        (F.instr(col, "[") == 1) & (F.locate("[", col, 2) == 0)
+        & (F.instr(col, "]") == F.length(col)) & (F.instr(col, "/") == 0)
+    )
+    return F.when(simple, F.substring(col, F.lit(2), F.length(col) - 2)).otherwise(
+        F.translate(col, "/[]", "-")
+    )
 
 
 def access_ts(c) -> Column:
@@ -63,16 +75,26 @@ def access_ts(c) -> Column:
     The normalized text must read as yyyy-MM-dd HH:mm:ss with two-digit fields and a valid calendar
     date and time; anything else is NULL.
     """
-    n = normalize_access_time(c)
-    return F.when(n.rlike(_TIMESTAMP_SHAPE), n.try_cast("timestamp_ntz"))
+    col = as_col(c)
+    n = F.translate(col, "/[]", "-")
+    return (
+        F.when(col.rlike(_BRACKETED_SHAPE), F.substring(col, 2, 19).try_cast("timestamp_ntz"))
+        .when(n.rlike(_TIMESTAMP_SHAPE), n.try_cast("timestamp_ntz"))
+    )
 
 
 def hour_of_file_name(c) -> Column:
     """The hour named by an hourly log file access-<yyyyMMddHH>-..., as a timestamp without zone."""
-    digits = F.regexp_extract(as_col(c), r"^access-([0-9]{10})-", 1)
-    text = F.concat_ws(
-        "",
-        F.substring(digits, 1, 4), F.lit("-"), F.substring(digits, 5, 2), F.lit("-"),
-        F.substring(digits, 7, 2), F.lit(" "), F.substring(digits, 9, 2), F.lit(":00:00"),
+    col = as_col(c)
+    digits = F.substring(col, 8, 10)
+    named = (
+        col.startswith("access-") & (F.substring(col, 18, 1) == "-")
+        & digits.rlike(r"^[0-9]{10}$")
     )
-    return F.when(F.length(digits) == 10, text.try_cast("timestamp_ntz"))
+
+    def part(pos: int, n: int) -> Column:
+        return F.substring(digits, pos, n).cast("int")
+
+    return F.when(named, F.try_make_timestamp_ntz(
+        part(1, 4), part(5, 2), part(7, 2), part(9, 2), F.lit(0), F.lit(0)
+    ))

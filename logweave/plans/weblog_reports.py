@@ -248,28 +248,36 @@ ACCESS_LOG_DEDUP_SQL = (
 def log_quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per log file: rows, short rows, junk traffic, unreadable times, late rows and repeats.
 
-    Rows are first grouped on all six columns (NULL equal to NULL), so each distinct row is
-    checked once and weighted by its copies; the second aggregation per file is tiny.
+    Row checks are sums. Rows are first counted per (file, day, hour of their own time) with
+    partial aggregation, so the file's named hour is parsed once per group rather than once per
+    row, and a row is late when its day and hour fall before that hour. Only the repeat count
+    needs whole-row equality (NULL equal to NULL): the file's rows minus its distinct rows, from
+    an exact distinct over the six columns that yields one count per file.
     """
     log = _log(spark, data_dir).select(*RAW_COLUMNS)
-    copies = log.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     ts = access_ts("access_time")
     short = F.greatest(*[F.col(c).isNull().cast("int") for c in RAW_COLUMNS[:5]])
-    checks = copies.select(
-        "file_name",
-        "copies",
-        short.alias("short"),
-        F.when(is_valid_long("traffic"), 0).otherwise(1).alias("junk"),
-        F.when(ts.isNull(), 1).otherwise(0).alias("bad_time"),
-        F.coalesce((ts < hour_of_file_name("file_name")).cast("int"), F.lit(0)).alias("late"),
+    per_hour = log.select(
+        "file_name", short.alias("short"), (~is_valid_long("traffic")).cast("int").alias("junk"),
+        ts.alias("ts"),
+    ).groupBy("file_name", F.to_date("ts").alias("day"), F.hour("ts").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("short").alias("short"), F.sum("junk").alias("junk"),
+    )
+    row_hour = F.try_make_timestamp_ntz(
+        F.year("day"), F.month("day"), F.dayofmonth("day"), F.col("hour"), F.lit(0), F.lit(0)
+    )
+    late = F.coalesce(row_hour < hour_of_file_name("file_name"), F.lit(False))
+    checks = per_hour.groupBy("file_name").agg(
+        F.sum("n").alias("rows"),
+        F.sum("short").cast("bigint").alias("short_rows"),
+        F.sum("junk").cast("bigint").alias("junk_traffic"),
+        F.sum(F.when(F.col("day").isNull(), F.col("n")).otherwise(0)).cast("bigint").alias("bad_time"),
+        F.sum(F.when(late, F.col("n")).otherwise(0)).cast("bigint").alias("late_rows"),
     )
-    return checks.groupBy("file_name").agg(
-        F.sum("copies").cast("bigint").alias("rows"),
-        F.sum(F.col("short") * F.col("copies")).cast("bigint").alias("short_rows"),
-        F.sum(F.col("junk") * F.col("copies")).cast("bigint").alias("junk_traffic"),
-        F.sum(F.col("bad_time") * F.col("copies")).cast("bigint").alias("bad_time"),
-        F.sum(F.col("late") * F.col("copies")).cast("bigint").alias("late_rows"),
-        (F.sum("copies") - F.count(F.lit(1))).cast("bigint").alias("repeated_rows"),
+    distinct_rows = log.distinct().groupBy("file_name").agg(F.count(F.lit(1)).alias("_distinct"))
+    return checks.join(distinct_rows, "file_name").select(
+        "file_name", "rows", "short_rows", "junk_traffic", "bad_time", "late_rows",
+        (F.col("rows") - F.col("_distinct")).alias("repeated_rows"),
     )
 
 
@@ -502,14 +510,21 @@ FROM access_log GROUP BY 1, 2
 
 
 def hourly_pv_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Page views per site and clock hour; rows without a readable time are left out."""
-    log = _log(spark, data_dir).withColumn("_ts", access_ts("access_time"))
-    return (
+    """Page views per site and clock hour; rows without a readable time are left out.
+
+    Rows are counted per (site, day, hour) from plain field extraction, and the hour timestamp
+    (without zone) is built once per group instead of once per row.
+    """
+    log = _log(spark, data_dir).select(trim_ctl("domain").alias("domain"),
+                                       access_ts("access_time").alias("_ts"))
+    counts = (
         log.filter(F.col("_ts").isNotNull())
-        # A one-hour tumbling window keeps the type without zone (date_trunc would add one).
-        .groupBy(trim_ctl("domain").alias("domain"), F.window("_ts", "1 hour").start.alias("hour"))
+        .groupBy("domain", F.to_date("_ts").alias("_day"), F.hour("_ts").alias("_hour"))
         .agg(F.count(F.lit(1)).alias("pv"))
     )
+    hour = F.make_timestamp_ntz(F.year("_day"), F.month("_day"), F.dayofmonth("_day"),
+                                F.col("_hour"), F.lit(0), F.lit(0))
+    return counts.select("domain", hour.alias("hour"), "pv")
 
 
 HOURLY_PV_BY_DOMAIN_SQL = f"""
