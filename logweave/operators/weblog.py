@@ -56,7 +56,8 @@ def with_province(df: DataFrame, prefixes: DataFrame, ip_col: str = "ip",
     lookup = broadcast_if_small(
         effective_prefixes(prefixes).select(
             F.col("prefix").alias("_lw_prefix"), F.col("province").alias("_lw_province")
-        )
+        ),
+        bound=prefixes,
     )
     keyed = df.withColumn("_lw_prefix", ip_prefix(ip_col))
     joined = keyed.join(lookup, on="_lw_prefix", how="left")
@@ -82,7 +83,8 @@ def _domain_key(df: DataFrame, domain_col: str, trim: bool) -> DataFrame:
 def flag_blocked(df: DataFrame, blocklist: DataFrame, domain_col: str = "domain",
                  trim: bool = True) -> DataFrame:
     """Add `blocked` (never NULL): whether the row's site carries a true flag in the list."""
-    blocked = broadcast_if_small(blocked_domains(blocklist).withColumn("_lw_hit", F.lit(True)))
+    blocked = broadcast_if_small(blocked_domains(blocklist).withColumn("_lw_hit", F.lit(True)),
+                                 bound=blocklist)
     joined = _domain_key(df, domain_col, trim).join(blocked, on="_lw_blocked_domain", how="left")
     return joined.withColumn("blocked", F.coalesce(F.col("_lw_hit"), F.lit(False))).drop(
         "_lw_blocked_domain", "_lw_hit"
@@ -92,7 +94,7 @@ def flag_blocked(df: DataFrame, blocklist: DataFrame, domain_col: str = "domain"
 def drop_blocked(df: DataFrame, blocklist: DataFrame, domain_col: str = "domain",
                  trim: bool = True) -> DataFrame:
     """Keep rows whose site has no true flag; other rows pass unchanged, repeats included."""
-    blocked = broadcast_if_small(blocked_domains(blocklist))
+    blocked = broadcast_if_small(blocked_domains(blocklist), bound=blocklist)
     return (
         _domain_key(df, domain_col, trim)
         .join(blocked, on="_lw_blocked_domain", how="left_anti")

@@ -72,11 +72,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROW_LIMIT,
+                       bound: DataFrame | None = None) -> DataFrame:
     """Broadcast a lookup side only after checking its size; above the limit it stays shuffled.
 
     The check counts at most max_rows + 1 rows, so a side that turns out to be large is not read
-    in full just to decide. A shuffled join still gets adaptive skew splitting.
+    in full just to decide. `bound` may name a cheaper DataFrame with at least as many rows (the
+    raw table behind a deduplicated lookup), which avoids computing the lookup twice. A
+    shuffled join still gets adaptive skew splitting.
     """
-    n = df.limit(max_rows + 1).count()
+    n = (df if bound is None else bound).limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

@@ -135,3 +135,5 @@ def test_broadcast_only_below_the_row_limit(spark):
     small = spark.range(3)
     assert broadcast_if_small(small, max_rows=2) is small
     assert broadcast_if_small(small, max_rows=3) is not small
+    assert broadcast_if_small(small, max_rows=2, bound=spark.range(1)) is not small
+    assert broadcast_if_small(small, max_rows=2, bound=spark.range(5)) is small
