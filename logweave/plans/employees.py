@@ -182,17 +182,16 @@ FROM ({_PERMISSIVE_SQL}) GROUP BY y, deptno
 
 def store_by_year(spark: SparkSession, rows: DataFrame, out: str,
                   compression: str | None = None) -> None:
-    """Write rows as TSV under <out>/y=<year>/, then merge each year into one file.
+    """Store rows as TSV under <out>/y=<year>/, one file per year, replacing the previous output.
 
-    Rows are first written in parallel to a staging folder owned by this run; compaction then
-    rewrites each year as one file, the result replaces the whole previous output by rename
-    (the previous output is kept under a hidden _superseded folder) and the staging folder is
-    removed.
+    The rows are written once, already grouped one file per year, into a staging folder owned by
+    this run; the result then replaces the whole previous output by rename (the previous output
+    is kept under a hidden _superseded folder) and the staging folder is removed. Datasets that
+    already exist in many small files are merged with compact_partitions instead.
     """
     staging = new_work_dir(spark, "year-staging")
-    write_tsv_partitioned(rows, f"{staging}/parts", "y", compression=compression)
-    compact_partitioned_tsv(spark, f"{staging}/parts", f"{staging}/merged", "y",
-                            EMP_WITH_YEAR_SCHEMA, compression)
+    write_tsv_partitioned(rows, f"{staging}/merged", "y", compression=compression,
+                          one_file_per_partition=True)
     replace_folder(spark, f"{staging}/merged", out)
     ClusterFs(spark).remove_own_tree(staging)
 
