@@ -75,3 +75,45 @@ def test_url_parts_match_the_model(spark, urls):
     df = spark.createDataFrame([(u,) for u in urls], "c string")
     got = [tuple(r) for r in df.select(url_path("c"), url_without_query("c")).collect()]
     assert got == [(url_path_model(u), url_without_query_model(u)) for u in urls]
+
+
+def access_ts_model(raw):
+    """Normalize ('/' to '-', brackets removed), then read yyyy-MM-dd HH:mm:ss strictly."""
+    import datetime
+    import re
+
+    if raw is None:
+        return None
+    n = raw.replace("/", "-").replace("[", "").replace("]", "")
+    if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", n):
+        return None
+    try:
+        return datetime.datetime.strptime(n, "%Y-%m-%d %H:%M:%S")
+    except ValueError:
+        return None
+
+
+TIMES = st.lists(
+    st.one_of(
+        st.none(),
+        st.builds(
+            lambda open_, y, mo, d, h, mi, s, sep, close: (
+                f"{open_}{y:04d}{sep}{mo:02d}{sep}{d:02d} {h:02d}:{mi:02d}:{s:02d}{close}"),
+            st.sampled_from(["[", "", "[["]), st.integers(1, 9999), st.integers(0, 13),
+            st.integers(0, 32), st.integers(0, 25), st.integers(0, 60), st.integers(0, 60),
+            st.sampled_from(["-", "/"]), st.sampled_from(["]", "", "]x"]),
+        ),
+        st.text(alphabet="[]/-: 0123", max_size=22),
+    ),
+    min_size=1, max_size=40,
+)
+
+
+@settings(max_examples=15, deadline=None)
+@given(times=TIMES)
+def test_access_ts_matches_the_model(spark, times):
+    from logweave.functions import access_ts
+
+    df = spark.createDataFrame([(t,) for t in times], "c string")
+    got = [r[0] for r in df.select(access_ts("c")).collect()]
+    assert got == [access_ts_model(t) for t in times]
