@@ -45,3 +45,10 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def sql_text(value: str) -> str:
     """A SQL string literal that holds exactly this value (for regular expressions)."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def drop_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """docs without the rejected rows (doc_id, text_hash); repeated ids are told apart by their texts."""
+    rejected = store(rejected.select("doc_id", "text_hash").distinct(), "rejected")
+    return docs.alias("d").join(broadcast_if_stored_small(rejected).alias("r"),
+                                F.expr("d.doc_id <=> r.doc_id AND xxhash64(d.text) = r.text_hash"), "left_anti")

@@ -68,7 +68,7 @@ def estimate(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def sketch(docs: DataFrame, size: int) -> DataFrame:
-    """(doc_id, n_shingles, set_hash, registers) per document; registers are NULL for empty sets."""
+    """(doc_id, text_hash, n_shingles, set_hash, registers) per row; registers are NULL for empty sets."""
     def sketches(frames):
         cache = {}
         for frame in frames:
@@ -77,10 +77,10 @@ def sketch(docs: DataFrame, size: int) -> DataFrame:
                 hashes = shingle_hashes(text, size, cache)
                 digest = hashlib.blake2b(hashes.tobytes(), digest_size=8).digest()
                 out.append((len(hashes), int.from_bytes(digest, "little", signed=True), signature(hashes).tobytes() if len(hashes) else None))
-            yield pd.concat([frame[["doc_id"]], pd.DataFrame(out, columns=["n_shingles", "set_hash", "registers"], index=frame.index)], axis=1)
+            yield pd.concat([frame[["doc_id", "text_hash"]], pd.DataFrame(out, columns=["n_shingles", "set_hash", "registers"], index=frame.index)], axis=1)
 
-    return docs.select("doc_id", "text").mapInPandas(
-        sketches, f"doc_id {dict(docs.dtypes)['doc_id']}, n_shingles bigint, set_hash bigint, registers binary")
+    return docs.selectExpr("doc_id", "xxhash64(text) AS text_hash", "text").mapInPandas(
+        sketches, f"doc_id {dict(docs.dtypes)['doc_id']}, text_hash bigint, n_shingles bigint, set_hash bigint, registers binary")
 
 
 def band_rows(sets: DataFrame) -> DataFrame:
@@ -97,7 +97,7 @@ def band_rows(sets: DataFrame) -> DataFrame:
                                     "n": frame["n"].to_numpy()[row], "bits_a": bits[row, 0], "bits_b": bits[row, 1]})
 
     return sets.select("node", "n", "registers").mapInPandas(
-        bands, f"band bigint, node {dict(sets.dtypes)['node']}, n bigint, bits_a bigint, bits_b bigint")
+        bands, "band bigint, node bigint, n bigint, bits_a bigint, bits_b bigint")
 
 
 def _plausible(a: str, b: str) -> str:
@@ -127,10 +127,10 @@ def confirm(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int) -> Da
     likely = store(
         pairs.join(registers.selectExpr("node AS a", "registers AS of_a"), "a").join(registers.selectExpr("node AS b", "registers AS of_b"), "b")
         .where(estimated("of_a", "of_b") >= LEAST_ESTIMATE).select("a", "b"), "likely-pairs")
-    nodes = likely.selectExpr("explode(array(a, b)) AS doc_id").distinct()
-    # Ids may repeat over different texts; the set of the node is the one its signature was made from.
-    texts = docs.select("doc_id", "text").join(nodes, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text"))
-    return (likely.join(texts.selectExpr("doc_id AS a", "text AS text_a"), "a").join(texts.selectExpr("doc_id AS b", "text AS text_b"), "b")
+    needed = likely.selectExpr("explode(array(a, b)) AS node").distinct().join(sets.select("node", "example.*"), "node")
+    texts = (needed.alias("s").join(docs.select("doc_id", "text").alias("d"), F.expr("s.doc_id <=> d.doc_id AND s.text_hash = xxhash64(d.text)"))
+             .groupBy("node").agg(F.min("text").alias("text")))
+    return (likely.join(texts.selectExpr("node AS a", "text AS text_a"), "a").join(texts.selectExpr("node AS b", "text AS text_b"), "b")
             .where(similar("text_a", "text_b")).select("a", "b"))
 
 
@@ -156,14 +156,16 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, size: int = 5) -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept) for every row of docs (doc_id, text).
+    """(doc_id, text_hash, n_shingles, component_id, kept) for every row of docs (doc_id, text).
 
-    Documents without words are linked with nothing. component_id is the smallest doc_id reachable.
+    Documents without words are linked with nothing. component_id is the smallest doc_id reachable; NULL
+    ids are passed over unless a group has no other. Rows that repeat an id are judged each by its text.
     """
     sketches = store(sketch(docs, size), "signatures")
-    # One node per distinct set: its smallest document.
-    sets = store(sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_hash").agg(
-        F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"), F.first("registers").alias("registers")), "distinct-sets")
+    # One node per distinct set, with one document that has it.
+    sets = store(sketches.where("n_shingles > 0").groupBy(F.col("set_hash").alias("node")).agg(
+        F.min("doc_id").alias("least_id"), F.min(F.struct("doc_id", "text_hash")).alias("example"),
+        F.first("n_shingles").alias("n"), F.first("registers").alias("registers")), "distinct-sets")
     bands = store(band_rows(sets), "bands")
     pivots = bands.groupBy("band").agg(F.min(F.struct("node", "n", "bits_a", "bits_b")).alias("p"), F.max("node").alias("last")).where("last > p.node")
     first = (bands.alias("m").join(pivots.select("band", "p.*").alias("p"), F.expr(
@@ -183,12 +185,13 @@ def near_duplicates(docs: DataFrame, size: int = 5) -> DataFrame:
     more = store(confirm(second.join(links, ["a", "b"], "left_anti"), sets, docs, size), "more-links")
     groups = components(links.unionByName(more))
 
-    by_set = sets.join(groups, "node", "left").selectExpr("set_hash", "coalesce(component, node) AS component")
-    return (sketches.join(by_set, "set_hash", "left")
-            .selectExpr("doc_id", "n_shingles", "if(n_shingles = 0, doc_id, component) AS component_id")
+    by_set = store(sets.join(groups, "node", "left").selectExpr("node AS set_hash", "least_id", "coalesce(component, node) AS component"), "groups")
+    smallest = by_set.groupBy("component").agg(F.min("least_id").alias("smallest"))
+    return (sketches.join(by_set.join(smallest, "component").select("set_hash", "smallest"), "set_hash", "left")
+            .selectExpr("doc_id", "text_hash", "n_shingles", "if(n_shingles = 0, doc_id, smallest) AS component_id")
             .withColumn("kept", F.expr("doc_id <=> component_id")))
 
 
 def group_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all documents by the similarity of their sets of 4-word shingles."""
-    return near_duplicates(read_documents(spark, data_dir).select("doc_id", "text"), size=4)
+    return near_duplicates(read_documents(spark, data_dir).select("doc_id", "text"), size=4).drop("text_hash")
