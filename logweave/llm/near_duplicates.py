@@ -4,9 +4,11 @@ A signature splits the hashed shingles into buckets and keeps each bucket's smal
 count and a few mantissa bits. Bands of registers propose candidates, the registers' agreement, corrected
 for chance collisions, estimates their Jaccard similarity, and whole sets confirm it.
 
-Candidates come in two steps so that large groups of copies stay cheap. First every document meets only the
-smallest document of each of its bands; that joins most groups. Then only documents still in different
-groups meet, band by band. Documents with equal sets are one candidate throughout.
+Large groups of copies stay cheap because candidates come in steps. First every document meets the most
+central document of each of its bands, the one whose bands are fullest: in a group of edited copies that is
+the original or close to it. Then documents meet one chosen anew for each band, unless they are in its group
+already. Only what is still apart after that meets
+in full, band by band. Documents with equal sets are one candidate throughout.
 """
 
 from __future__ import annotations
@@ -17,28 +19,23 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from logweave.llm.common import read_documents, store
 
 REGISTERS, BAND_SIZE, MANTISSA = 128, 4, 10
 EMPTY = 0xFFFF
 SIMILARITY = 80  # per cent
-# A pair of similarity 0.8 misses all 32 bands once in 20 million, and lies this far below 0.8 in the
-# estimate, or above 33 of 128 differing sketch bits, less often still.
-LEAST_ESTIMATE = 0.55
-MOST_BITS_APART = 33
-_CACHED = 500_000
+# A pair of similarity 0.8 misses all 32 bands once in 20 million. These limits lie 4.5 standard deviations
+# from what its registers and sketch bits show on average, which it passes but a few times in a million.
+LEAST_ESTIMATE = 0.64
+MOST_BITS_APART = 28
 
 
-def shingle_hashes(text: str | None, size: int, cache: dict[bytes, int]) -> np.ndarray:
+def shingle_hashes(text: str | None, size: int) -> np.ndarray:
     """Sorted distinct hashes of the word shingles; a shorter text is one shingle, an empty one has none."""
     words = text.encode("utf-8", "surrogatepass").lower().split() if isinstance(text, str) else []  # ASCII only, both
-    if len(cache) > _CACHED:
-        cache.clear()
-    for word in set(words):
-        if word not in cache:
-            cache[word] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
-    hashes = np.fromiter(map(cache.__getitem__, words), "uint64", len(words))
+    hashes = np.fromiter(map(xxh64_intdigest, words), "uint64", len(words))
     count = max(1, len(hashes) - size + 1) if len(hashes) else 0
     mixed = np.full(count, min(size, len(hashes)), "uint64")
     for at in range(min(size, len(hashes))):
@@ -70,11 +67,10 @@ def estimate(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def sketch(docs: DataFrame, size: int) -> DataFrame:
     """(doc_id, text_hash, n_shingles, set_hash, registers) per row; registers are NULL for empty sets."""
     def sketches(frames):
-        cache = {}
         for frame in frames:
             out = []
             for text in frame["text"]:
-                hashes = shingle_hashes(text, size, cache)
+                hashes = shingle_hashes(text, size)
                 digest = hashlib.blake2b(hashes.tobytes(), digest_size=8).digest()
                 out.append((len(hashes), int.from_bytes(digest, "little", signed=True), signature(hashes).tobytes() if len(hashes) else None))
             yield pd.concat([frame[["doc_id", "text_hash"]], pd.DataFrame(out, columns=["n_shingles", "set_hash", "registers"], index=frame.index)], axis=1)
@@ -114,11 +110,11 @@ def confirm(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int) -> Da
 
     @F.pandas_udf("boolean")
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
-        cache, out, last = {}, [], (None, None)
+        out, last = [], (None, None)
         for text_a, text_b in zip(a, b):
             if last[0] != text_a:
-                last = (text_a, shingle_hashes(text_a, size, cache))
-            other = shingle_hashes(text_b, size, cache)
+                last = (text_a, shingle_hashes(text_a, size))
+            other = shingle_hashes(text_b, size)
             common = len(np.intersect1d(last[1], other, assume_unique=True))
             out.append(100 * common >= SIMILARITY * (len(last[1]) + len(other) - common))
         return pd.Series(out, dtype=bool)
@@ -155,6 +151,28 @@ def components(edges: DataFrame) -> DataFrame:
         before = now
 
 
+def star_pairs(grouped: DataFrame, order: str) -> DataFrame:
+    """Per band, the plausible pairs of its first node by `order` with the nodes of other groups."""
+    pivots = grouped.groupBy("band").agg(F.min(F.expr(f"struct({order} AS rank, node, n, bits_a, bits_b, grp)")).alias("p"))
+    return (grouped.alias("m").join(pivots.select("band", "p.*").alias("p"), F.expr(f"m.band = p.band AND m.grp != p.grp AND {_plausible('m', 'p')}"))
+            .selectExpr("least(m.node, p.node) AS a", "greatest(m.node, p.node) AS b").distinct())
+
+
+def remaining_pairs(grouped: DataFrame) -> DataFrame:
+    """Per band, all plausible pairs of nodes in different groups.
+
+    Of two such nodes at least one is outside the band's commonest group, and their sizes differ by at most
+    one class, so neither a large group nor a band full of unlike sizes is compared with itself.
+    """
+    sized = grouped.withColumn("size_class", F.expr("int(floor(ln(n) / ln(1.25D)))"))
+    mixed = sized.groupBy("band").agg(F.min("grp").alias("g"), F.max("grp").alias("h"), F.expr("mode(grp, true)").alias("common")).where("g < h")
+    outside = (sized.join(mixed.select("band", "common"), "band").where("grp != common")
+               .selectExpr("*", "explode(array(size_class - 1, size_class, size_class + 1)) AS near_class"))
+    return (outside.alias("x").join(sized.alias("y"), F.expr(
+        f"x.band = y.band AND x.near_class = y.size_class AND x.grp != y.grp AND {_plausible('x', 'y')}"))
+        .selectExpr("least(x.node, y.node) AS a", "greatest(x.node, y.node) AS b").distinct())
+
+
 def near_duplicates(docs: DataFrame, size: int = 5) -> DataFrame:
     """(doc_id, text_hash, n_shingles, component_id, kept) for every row of docs (doc_id, text).
 
@@ -167,22 +185,16 @@ def near_duplicates(docs: DataFrame, size: int = 5) -> DataFrame:
         F.min("doc_id").alias("least_id"), F.min(F.struct("doc_id", "text_hash")).alias("example"),
         F.first("n_shingles").alias("n"), F.first("registers").alias("registers")), "distinct-sets")
     bands = store(band_rows(sets), "bands")
-    pivots = bands.groupBy("band").agg(F.min(F.struct("node", "n", "bits_a", "bits_b")).alias("p"), F.max("node").alias("last")).where("last > p.node")
-    first = (bands.alias("m").join(pivots.select("band", "p.*").alias("p"), F.expr(
-        f"m.band = p.band AND m.node > p.node AND {_plausible('m', 'p')}")).selectExpr("p.node AS a", "m.node AS b").distinct())
-    links = store(confirm(first, sets, docs, size), "links")
-
-    groups = components(links)
-    grouped = store(bands.join(pivots.select("band"), "band", "left_semi").join(groups, "node", "left").selectExpr(
-        "band", "node", "n", "bits_a", "bits_b", "coalesce(component, node) AS grp", "int(floor(ln(n) / ln(1.25D))) AS size_class"), "grouped-bands")
-    # Of two documents in different groups at least one is outside the band's commonest group.
-    mixed = grouped.groupBy("band").agg(F.min("grp").alias("g"), F.max("grp").alias("h"), F.expr("mode(grp, true)").alias("common")).where("g < h")
-    outside = (grouped.join(mixed.select("band", "common"), "band").where("grp != common")
-               .selectExpr("*", "explode(array(size_class - 1, size_class, size_class + 1)) AS near_class"))
-    second = (outside.alias("x").join(grouped.alias("y"), F.expr(
-        f"x.band = y.band AND x.near_class = y.size_class AND x.grp != y.grp AND {_plausible('x', 'y')}"))
-        .selectExpr("least(x.node, y.node) AS a", "greatest(x.node, y.node) AS b").distinct())
-    more = store(confirm(second.join(links, ["a", "b"], "left_anti"), sets, docs, size), "more-links")
+    shared = bands.join(bands.groupBy("band").agg(F.count("*").alias("fill")).where("fill > 1"), "band")
+    central = store(shared.groupBy("node").agg(F.sum("fill").alias("fill")), "centrality")
+    grouped = store(shared.drop("fill").join(central, "node").withColumn("grp", F.col("node")), "shared-bands")
+    links = None
+    for pivot in ("-fill", "xxhash64(node, band)"):
+        found = store(confirm(star_pairs(grouped, pivot), sets, docs, size), "links")
+        links = found if links is None else links.unionByName(found)
+        grouped = store(grouped.drop("grp").join(components(links), "node", "left").withColumn("grp", F.expr("coalesce(component, node)"))
+                        .drop("component"), "grouped-bands")
+    more = confirm(remaining_pairs(grouped).join(links, ["a", "b"], "left_anti"), sets, docs, size)
     groups = components(links.unionByName(more))
 
     by_set = store(sets.join(groups, "node", "left").selectExpr("node AS set_hash", "least_id", "coalesce(component, node) AS component"), "groups")
