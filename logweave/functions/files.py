@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from logweave.functions._cols import as_col
 
 # A batch file name: <dataset>-<digits>.txt, case-sensitive.
-BATCH_FILE_PATTERN = r"^([A-Za-z0-9_]+)-([0-9]+)\.txt$"
+BATCH_FILE_PATTERN = r"^([A-Za-z0-9_]+)-([0-9]+)\.txt\z"
 # A hire date shaped dddd-dd-dd (no calendar check).
-HIRE_DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
+HIRE_DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
 
 
 def batch_file_valid(c) -> Column:

@@ -14,13 +14,13 @@ from logweave.functions._cols import as_col
 from logweave.functions.text import trim_ctl
 
 # An optional sign and ASCII digits.
-INTEGER_SHAPE = r"^[+-]?[0-9]+$"
+INTEGER_SHAPE = r"^[+-]?[0-9]+\z"
 # A decimal or exponent number: 12, 12., 1.5, .5, 1e3, -2.5E-4.
-DECIMAL_SHAPE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_SHAPE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # A floating-point literal as the JVM reads it: a decimal with an optional d/f suffix, or NaN,
 # Infinity or inf in any case.
 FLOAT_LITERAL_SHAPE = (
-    r"^(?i)[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?[df]?|nan|inf|infinity)$"
+    r"^(?i)[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?[df]?|nan|inf|infinity)\z"
 )
 
 

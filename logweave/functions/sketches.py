@@ -16,4 +16,5 @@ def approx_distinct(c, lg_config_k: int = 12) -> Column:
     relative standard error of about 1.04 / sqrt(2 ** lg_config_k). Partial sketches are merged
     after the shuffle, and hll_sketch_agg can also be stored and unioned later (hll_union).
     """
-    return F.hll_sketch_estimate(F.hll_sketch_agg(as_col(c), lg_config_k))
+    # The sketch skips empty strings, so every value enters it behind a fixed character.
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), as_col(c).cast("string")), lg_config_k))

@@ -10,7 +10,7 @@ from logweave.functions.text import trim_ctl
 
 ACCESS_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Exactly yyyy-MM-dd HH:mm:ss with two-digit fields; the calendar check is left to the cast.
-_TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 # A substring length that always reaches the end of the value.
@@ -54,7 +54,7 @@ def ip_prefix(c) -> Column:
 
 # The usual raw form, [yyyy-MM-dd HH:mm:ss], whose normalized text is simply the inner 19
 # characters. translate() is slow per row, so that form takes a substring instead.
-_BRACKETED_SHAPE = r"^\[[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\]$"
+_BRACKETED_SHAPE = r"^\[[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\]\z"
 
 
 def normalize_access_time(c) -> Column:
@@ -89,7 +89,7 @@ def hour_of_file_name(c) -> Column:
     digits = F.substring(col, 8, 10)
     named = (
         col.startswith("access-") & (F.substring(col, 18, 1) == "-")
-        & digits.rlike(r"^[0-9]{10}$")
+        & digits.rlike(r"^[0-9]{10}\z")
     )
 
     def part(pos: int, n: int) -> Column:

@@ -77,7 +77,7 @@ def read_batches(spark: SparkSession, root: str, data_schema: StructType,
         data_schema.fields + [StructField("batch", StringType()), StructField(by, StringType())]
     )
     frames = []
-    for dataset in sorted(d for d in fs.list_dirs(root) if not d.startswith(("_", "."))):
+    for dataset in sorted(d for d in fs.list_dirs(root) if not d.startswith(("_staging-", "."))):
         path = f"{root}/{dataset}"
         df = (
             read_tsv_partitioned(spark, path, schema)

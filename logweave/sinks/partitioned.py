@@ -24,18 +24,6 @@ _TSV_WRITE_OPTIONS = {
     "nullValue": "",
     "emptyValue": "",
 }
-_TSV_READ_OPTIONS = {
-    "sep": "\t",
-    "header": "false",
-    "mode": "PERMISSIVE",
-    "quote": "\u0000",
-    "escape": "\u0000",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": "",
-}
-
 
 def _check_codec(compression: str | None) -> None:
     if compression is not None and compression not in COMPRESSION_CODECS:
@@ -67,9 +55,15 @@ def read_tsv_partitioned(spark: SparkSession, path: str, schema: StructType) ->
     """Read a partitioned TSV dataset back with a declared schema.
 
     The schema names the partition columns too, so a key such as y or batch stays text
-    (inference would turn '01' into 1).
+    (inference would turn '01' into 1). Lines are split by position: the CSV reader would skip rows
+    whose fields are all empty.
     """
-    return spark.read.schema(schema).options(**_TSV_READ_OPTIONS).csv(path)
+    keys = [c for c in spark.read.text(path).columns if c != "value"]
+    lines = spark.read.schema(", ".join(["value string", *[f"`{k}` string" for k in keys]])).option("lineSep", "\n").text(path)
+    fields = [f for f in schema.fields if f.name not in keys]
+    parts = F.split("value", "\t", -1)
+    columns = {f.name: F.nullif(F.get(parts, F.lit(i)), F.lit("")).try_cast(f.dataType) for i, f in enumerate(fields)}
+    return lines.select(*[columns.get(f.name, F.col(f.name)).alias(f.name) for f in schema.fields])
 
 
 def compact_partitions(spark: SparkSession, src: str, dst: str, by: str, schema: StructType,

@@ -28,7 +28,7 @@ from logweave.sinks.partitioned import (
     write_tsv_partitioned,
 )
 
-SAMPLE = "7698\tBLAKE\tMANAGER\t7839\t1915-5-1\t2850.00\t\t30"
+SAMPLE = "512\tOKSANA\tSURVEYOR\t77\t2024-11-3\t4100.00\t\t30"
 
 
 def lines_df(spark, lines):
@@ -39,11 +39,11 @@ def lines_df(spark, lines):
 
 
 def test_strict_and_permissive_parsers_differ_as_documented(spark):
-    lines = [SAMPLE, SAMPLE.replace("7839", "zz"), SAMPLE.replace("7698", "x"), "1\t2", "",
+    lines = [SAMPLE, SAMPLE.replace("77", "zz"), SAMPLE.replace("512", "x"), "1\t2", "",
              SAMPLE + "\textra", "\t\t"]
     df = lines_df(spark, lines)
     strict = {r["line_no"]: r for r in strict_parse(df).collect()}
-    assert strict[1]["comm"] == 0.0 and strict[1]["sal"] == 2850.0 and strict[1]["error"] is None
+    assert strict[1]["comm"] == 0.0 and strict[1]["sal"] == 4100.0 and strict[1]["error"] is None
     assert strict[2]["mgr"] == 0
     assert strict[3]["error"] == "emp_no" and strict[3]["ename"] is None
     assert strict[4]["error"] == "field_count"
@@ -52,25 +52,25 @@ def test_strict_and_permissive_parsers_differ_as_documented(spark):
     assert strict[7]["error"] == "field_count"
     loose = {r["line_no"]: r for r in permissive_scan(df, keep=("line_no",)).collect()}
     assert 5 not in loose
-    assert loose[1]["comm"] is None and loose[1]["y"] == "1915"
+    assert loose[1]["comm"] is None and loose[1]["y"] == "2024"
     assert loose[2]["mgr"] is None
-    assert loose[3]["emp_no"] is None and loose[3]["ename"] == "BLAKE"
+    assert loose[3]["emp_no"] is None and loose[3]["ename"] == "OKSANA"
     assert loose[4]["ename"] == "2" and loose[4]["hiredate"] is None and loose[4]["y"] is None
     assert loose[6]["deptno"] == 30
 
 
 def test_year_store_writes_one_file_per_year_and_default_partition(spark, tmp_dir):
-    df = permissive_scan(lines_df(spark, [SAMPLE, SAMPLE.replace("1915", "1981"), "1\t2"]))
+    df = permissive_scan(lines_df(spark, [SAMPLE, SAMPLE.replace("2024", "1999"), "1\t2"]))
     out = os.path.join(tmp_dir, "by_year")
     store_by_year(spark, df.drop("line_no") if "line_no" in df.columns else df, out)
     dirs = sorted(ClusterFs(spark).list_dirs(out))
-    assert dirs == ["y=1915", "y=1981", "y=__HIVE_DEFAULT_PARTITION__"]
+    assert dirs == ["y=2024", "y=1999", "y=__HIVE_DEFAULT_PARTITION__"]
     assert all(len(data_files(spark, f"{out}/{d}")) == 1 for d in dirs)
-    with open(os.path.join(out, "y=1915", data_files(spark, f"{out}/y=1915")[0])) as f:
+    with open(os.path.join(out, "y=2024", data_files(spark, f"{out}/y=2024")[0])) as f:
         text = f.read()
-    assert text == "7698\tBLAKE\tMANAGER\t7839\t1915-5-1\t2850.0\t\t30\n"
+    assert text == "512\tOKSANA\tSURVEYOR\t77\t2024-11-3\t4100.0\t\t30\n"
     back = read_tsv_partitioned(spark, out, EMP_WITH_YEAR_SCHEMA)
-    assert sorted(r["y"] or "" for r in back.collect()) == ["", "1915", "1981"]
+    assert sorted(r["y"] or "" for r in back.collect()) == ["", "2024", "1999"]
     assert not [d for d in os.listdir(tmp_dir) if d != "by_year"]
     store_by_year(spark, df, out)
     assert sorted(ClusterFs(spark).list_dirs(out)) == dirs
@@ -79,7 +79,7 @@ def test_year_store_writes_one_file_per_year_and_default_partition(spark, tmp_di
 
 @pytest.mark.parametrize("codec", COMPRESSION_CODECS)
 def test_compression_codecs_round_trip(spark, tmp_dir, codec):
-    df = permissive_scan(lines_df(spark, [SAMPLE, SAMPLE.replace("1915", "1981")]))
+    df = permissive_scan(lines_df(spark, [SAMPLE, SAMPLE.replace("2024", "1999")]))
     out = f"{tmp_dir}/{codec}"
     write_tsv_partitioned(df, out, "y", compression=codec)
     back = read_tsv_partitioned(spark, out, EMP_WITH_YEAR_SCHEMA)
@@ -94,13 +94,13 @@ def test_compaction_never_overwrites_its_input(spark, tmp_dir):
 
 
 def test_lines_by_year_keep_text_unchanged(spark, tmp_dir):
-    lines = spark.createDataFrame([("1915", SAMPLE), ("1915", SAMPLE), ("1981", "x\t1981")],
+    lines = spark.createDataFrame([("2024", SAMPLE), ("2024", SAMPLE), ("1999", "x\t1999")],
                                   "y string, line string")
     out = f"{tmp_dir}/lines"
     write_lines_by_key(lines.repartition(3), out, "y")
-    files = data_files(spark, f"{out}/y=1915")
+    files = data_files(spark, f"{out}/y=2024")
     assert len(files) == 1
-    with open(os.path.join(out, "y=1915", files[0])) as f:
+    with open(os.path.join(out, "y=2024", files[0])) as f:
         assert f.read() == f"{SAMPLE}\n{SAMPLE}\n"
 
 
@@ -116,7 +116,7 @@ def test_batch_reload_sequence(spark, tmp_dir):
     e1 = os.path.join(src, "emp-1.txt")
     e2 = os.path.join(src, "emp-2.txt")
     row80 = "1\tA\tX\t\t1980-01-01\t1.0\t\t10"
-    row81 = "2\tB\tX\t\t1981-01-01\t1.0\t\t10"
+    row81 = "2\tB\tX\t\t1999-01-01\t1.0\t\t10"
 
     def pairs():
         df = read_employee_batches(spark, root)
@@ -124,10 +124,10 @@ def test_batch_reload_sequence(spark, tmp_dir):
 
     _write(e1, [row80, row81])
     load_employee_file(spark, e1, root)
-    assert pairs() == [("1", "1980"), ("1", "1981")]
+    assert pairs() == [("1", "1980"), ("1", "1999")]
     _write(e2, [row80])
     load_employee_file(spark, e2, root)
-    assert pairs() == [("1", "1980"), ("1", "1981"), ("2", "1980")]
+    assert pairs() == [("1", "1980"), ("1", "1999"), ("2", "1980")]
     before = sorted(tuple(r) for r in read_employee_batches(spark, root).collect())
     load_employee_file(spark, e1, root)
     assert sorted(tuple(r) for r in read_employee_batches(spark, root).collect()) == before
