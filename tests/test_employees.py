@@ -60,17 +60,17 @@ def test_strict_and_permissive_parsers_differ_as_documented(spark):
 
 
 def test_year_store_writes_one_file_per_year_and_default_partition(spark, tmp_dir):
-    df = permissive_scan(lines_df(spark, [SAMPLE, SAMPLE.replace("2024", "1999"), "1\t2"]))
+    df = permissive_scan(lines_df(spark, [SAMPLE, SAMPLE.replace("2024", "2031"), "1\t2"]))
     out = os.path.join(tmp_dir, "by_year")
     store_by_year(spark, df.drop("line_no") if "line_no" in df.columns else df, out)
     dirs = sorted(ClusterFs(spark).list_dirs(out))
-    assert dirs == ["y=2024", "y=1999", "y=__HIVE_DEFAULT_PARTITION__"]
+    assert dirs == ["y=2024", "y=2031", "y=__HIVE_DEFAULT_PARTITION__"]
     assert all(len(data_files(spark, f"{out}/{d}")) == 1 for d in dirs)
     with open(os.path.join(out, "y=2024", data_files(spark, f"{out}/y=2024")[0])) as f:
         text = f.read()
     assert text == "512\tOKSANA\tSURVEYOR\t77\t2024-11-3\t4100.0\t\t30\n"
     back = read_tsv_partitioned(spark, out, EMP_WITH_YEAR_SCHEMA)
-    assert sorted(r["y"] or "" for r in back.collect()) == ["", "2024", "1999"]
+    assert sorted(r["y"] or "" for r in back.collect()) == ["", "2024", "2031"]
     assert not [d for d in os.listdir(tmp_dir) if d != "by_year"]
     store_by_year(spark, df, out)
     assert sorted(ClusterFs(spark).list_dirs(out)) == dirs
@@ -79,7 +79,7 @@ def test_year_store_writes_one_file_per_year_and_default_partition(spark, tmp_di
 
 @pytest.mark.parametrize("codec", COMPRESSION_CODECS)
 def test_compression_codecs_round_trip(spark, tmp_dir, codec):
-    df = permissive_scan(lines_df(spark, [SAMPLE, SAMPLE.replace("2024", "1999")]))
+    df = permissive_scan(lines_df(spark, [SAMPLE, SAMPLE.replace("2024", "2031")]))
     out = f"{tmp_dir}/{codec}"
     write_tsv_partitioned(df, out, "y", compression=codec)
     back = read_tsv_partitioned(spark, out, EMP_WITH_YEAR_SCHEMA)
@@ -94,7 +94,7 @@ def test_compaction_never_overwrites_its_input(spark, tmp_dir):
 
 
 def test_lines_by_year_keep_text_unchanged(spark, tmp_dir):
-    lines = spark.createDataFrame([("2024", SAMPLE), ("2024", SAMPLE), ("1999", "x\t1999")],
+    lines = spark.createDataFrame([("2024", SAMPLE), ("2024", SAMPLE), ("2031", "x\t2031")],
                                   "y string, line string")
     out = f"{tmp_dir}/lines"
     write_lines_by_key(lines.repartition(3), out, "y")
@@ -116,7 +116,7 @@ def test_batch_reload_sequence(spark, tmp_dir):
     e1 = os.path.join(src, "emp-1.txt")
     e2 = os.path.join(src, "emp-2.txt")
     row80 = "1\tA\tX\t\t1980-01-01\t1.0\t\t10"
-    row81 = "2\tB\tX\t\t1999-01-01\t1.0\t\t10"
+    row81 = "2\tB\tX\t\t2031-01-01\t1.0\t\t10"
 
     def pairs():
         df = read_employee_batches(spark, root)
@@ -124,10 +124,10 @@ def test_batch_reload_sequence(spark, tmp_dir):
 
     _write(e1, [row80, row81])
     load_employee_file(spark, e1, root)
-    assert pairs() == [("1", "1980"), ("1", "1999")]
+    assert pairs() == [("1", "1980"), ("1", "2031")]
     _write(e2, [row80])
     load_employee_file(spark, e2, root)
-    assert pairs() == [("1", "1980"), ("1", "1999"), ("2", "1980")]
+    assert pairs() == [("1", "1980"), ("1", "2031"), ("2", "1980")]
     before = sorted(tuple(r) for r in read_employee_batches(spark, root).collect())
     load_employee_file(spark, e1, root)
     assert sorted(tuple(r) for r in read_employee_batches(spark, root).collect()) == before
