@@ -16,6 +16,7 @@ import hashlib
 import math
 import re
 import uuid
+from itertools import islice
 from urllib.parse import quote
 
 import numpy as np
@@ -180,7 +181,7 @@ def read_archives(manifest: DataFrame, folder: str, payloads: bool = False) -> D
             for name in frame["name"]:
                 with system.open_input_stream(f"{root}/{name}", compression=None) as raw, gzip.GzipFile(fileobj=raw) as stream:
                     records = parse_records(stream, payloads)
-                    while chunk := [r for r, _ in zip(records, range(1000))]:
+                    while chunk := list(islice(records, 1000)):
                         yield pd.DataFrame(chunk, columns=[c.split()[0] for c in RECORDS.split(", ")])
 
     files = manifest.count()

@@ -162,6 +162,13 @@ def test_archives_round_trip_and_repeat_exactly(spark, rows):
         assert revisit or bytes(read[i].payload).decode() == (text or "")
 
 
+def test_archives_keep_every_record_of_large_files(spark):
+    pages = spark.range(2500).selectExpr("id AS page_id", "concat('u', id) AS url", "concat('p', id) AS html")
+    folder = new_work_dir(spark, "warc-test")
+    read = warc.read_archives(warc.write_archives(pages, folder, "page_id", "url", "html"), folder)
+    assert sorted(int(r.key) for r in read.select("key").collect()) == list(range(2500))
+
+
 def test_main_text(spark):
     page = ('<html><head><title>t</title></head><body><nav>menu {0}</nav><div class="top-banner">buy {0}</div><div>Same on all</div>'
             '<div class="story"><h1>Head {0}</h1><p>One &amp; <b>t</b>wo{0}<br>three<p>four  five</div>'
