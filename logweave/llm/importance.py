@@ -30,7 +30,7 @@ _CACHED = 500_000
 
 
 def hashed_ngrams(texts, cache: dict[str, int]):
-    """For each text, its distinct hashed words and word pairs, and a key that near copies mostly share.
+    """For each text, its hashed words and word pairs, and a key that near copies mostly share.
 
     Shouted words, runs of symbols and immediate repetitions each map to one feature of their own.
     """
@@ -47,7 +47,7 @@ def hashed_ngrams(texts, cache: dict[str, int]):
         pairs = (hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:]) >> np.uint64(1)
         pairs[hashes[:-1] == hashes[1:]] = 1
         key = (pairs * np.uint64(0xD6E8FEB86659FD93)).min() if len(pairs) else hashes.sum()
-        yield np.unique(np.concatenate([hashes, pairs])).astype("int64"), int(key >> np.uint64(1))
+        yield np.concatenate([hashes, pairs]).astype("int64"), int(key >> np.uint64(1))
 
 
 def _log_ratios(n_good: np.ndarray, n_all: np.ndarray, share: float) -> np.ndarray:
@@ -106,7 +106,7 @@ def fit(docs: DataFrame, labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     def count_ngrams(frames):
         cache = {}
         for frame in frames:
-            found = [(ngrams[suspect[ngrams % BUCKETS]], is_good) for is_good, (ngrams, _) in
+            found = [(np.unique(ngrams[suspect[ngrams % BUCKETS]]), is_good) for is_good, (ngrams, _) in
                      zip(frame["is_good"], hashed_ngrams(frame["text"], cache))]
             if found:
                 yield pd.DataFrame({"ngram": np.concatenate([n for n, _ in found]),
@@ -125,10 +125,16 @@ def weigh(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], seed: int = 0)
     """
     known, ratios = model
 
+    def log_weight(ngrams: np.ndarray) -> float:
+        """Sum over the distinct n-grams that the model knows."""
+        at = np.searchsorted(known, ngrams)
+        at[at == len(known)] = 0
+        return ratios[np.unique(at[known[at] == ngrams])].sum()
+
     def score(frames):
         cache = {}
         for frame in frames:
-            weights = [ratios[np.isin(known, ngrams, assume_unique=True)].sum() for ngrams, _ in hashed_ngrams(frame["text"], cache)]
+            weights = [log_weight(ngrams) if len(known) else 0.0 for ngrams, _ in hashed_ngrams(frame["text"], cache)]
             yield frame.drop(columns="text").assign(log_weight=np.array(weights, float))
 
     columns = docs.selectExpr("doc_id", "text", "xxhash64(text) AS text_hash")
