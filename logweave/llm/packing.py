@@ -12,6 +12,7 @@ import os
 import re
 import zlib
 from collections import Counter
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -41,16 +42,22 @@ def tokenize(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_
 
         tokenizer, cache = Tokenizer.from_file(tokenizer_path), {}
         split, end = re.compile("[\t-\r ]+").split, np.uint32(end_id).tobytes()
-        for batch in batches:
-            out = []
-            for doc_id, text in zip(batch[id_col], batch[text_col]):
-                words = split(text) if isinstance(text, str) else []
-                new = list({w for w in words if w not in cache})
+
+        def with_encodings(texts):
+            """The same word lists, once all their words are in the cache; many texts share one call."""
+            while group := list(islice(texts, 500)):
+                new = list({w for words in group for w in words if w not in cache})
                 if len(cache) + len(new) > CACHED_WORDS:
                     cache.clear()
-                    new = list(set(words))
+                    new = list({w for words in group for w in words})
                 for word, encoding in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
                     cache[word] = np.array(encoding.ids, "<u4").tobytes()
+                yield from group
+
+        for batch in batches:
+            out = []
+            split_texts = (split(text) if isinstance(text, str) else [] for text in batch[text_col])
+            for doc_id, words in zip(batch[id_col], with_encodings(split_texts)):
                 ids = b"".join(map(cache.__getitem__, words)) + end
                 for at in range(0, len(ids), 4 * capacity):
                     piece = ids[at:at + 4 * capacity]
