@@ -9,9 +9,9 @@ sequences hold which lengths; pieces take their places by rank within their leng
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections import Counter
+from functools import lru_cache
 from itertools import islice
 
 import numpy as np
@@ -25,40 +25,74 @@ CAPACITY = 4096
 UNIT = 16  # lengths are rounded up to this many tokens in the linear program
 END_ID = 2
 RANK_BUCKETS = 1024
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000  # about 200 MB in each Python process
 
 PIECES = "doc_id {id_type}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
 
 
+class WordEncoder:
+    """Token ids of words as little-endian bytes, remembered up to a fixed number.
+
+    New words go to the tokenizer in one text, set apart by a mark that has a token of its own. Where that
+    token turns up among the words as well, each of them is encoded alone.
+    """
+
+    MARK = "\x01"
+
+    def __init__(self, tokenizer_path: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer, self.known = Tokenizer.from_file(tokenizer_path), {}
+        mark = self._encode([self.MARK])[0]
+        self.mark = mark if len(mark) == 1 else mark[:0]
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn(self, words: set[bytes]) -> None:
+        """Make sure that `known` has all these words."""
+        new = list(words - self.known.keys())
+        if len(self.known) + len(new) > CACHED_WORDS:
+            self.known.clear()
+            new = list(words)
+        for at in range(0, len(new), 1000):
+            group = [word.decode() for word in new[at:at + 1000]]
+            ids = self._encode([f" {self.MARK} ".join(group)])[0]
+            ends = np.flatnonzero(np.isin(ids, self.mark))
+            if len(ends) == len(group) - 1:
+                raw = ids.tobytes()
+                encoded = [raw[a:b] for a, b in zip([0, *(4 * ends + 4).tolist()], [*(4 * ends).tolist(), len(raw)])]
+            else:
+                encoded = [ids.tobytes() for ids in self._encode(group)]
+            self.known.update(zip(new[at:at + 1000], encoded))
+
+
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_path: str) -> WordEncoder:
+    """The encoder of this Python process; later tasks find the words that earlier ones met."""
+    return WordEncoder(tokenizer_path)
+
+
 def tokenize(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
              keep_ids: bool = False, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
     """Pieces of at most `capacity` tokens, each document ended by `end_id`; `ids` only with keep_ids.
 
-    Tokens never span white space, so words are encoded once and remembered, up to a fixed number.
+    Tokens never span white space, so words are encoded once and remembered.
     NULL texts are empty and give the end token alone.
     """
     def pieces(batches):
-        from tokenizers import Tokenizer
-
-        tokenizer, cache = Tokenizer.from_file(tokenizer_path), {}
-        split, end = re.compile("[\t-\r ]+").split, np.uint32(end_id).tobytes()
+        encoder, end = word_encoder(tokenizer_path), np.uint32(end_id).tobytes()
 
-        def with_encodings(texts):
-            """The same word lists, once all their words are in the cache; many texts share one call."""
-            while group := list(islice(texts, 500)):
-                new = list({w for words in group for w in words if w not in cache})
-                if len(cache) + len(new) > CACHED_WORDS:
-                    cache.clear()
-                    new = list({w for words in group for w in words})
-                for word, encoding in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                    cache[word] = np.array(encoding.ids, "<u4").tobytes()
-                yield from group
+        def encoded(texts):
+            """The ids of each text; the new words of many texts are encoded together."""
+            while group := [text.encode().split() if isinstance(text, str) else [] for text in islice(texts, 100)]:
+                encoder.learn(set().union(*group))
+                for words in group:
+                    yield b"".join(map(encoder.known.__getitem__, words)) + end
 
         for batch in batches:
             out = []
-            split_texts = (split(text) if isinstance(text, str) else [] for text in batch[text_col])
-            for doc_id, words in zip(batch[id_col], with_encodings(split_texts)):
-                ids = b"".join(map(cache.__getitem__, words)) + end
+            for doc_id, ids in zip(batch[id_col], encoded(iter(batch[text_col]))):
                 for at in range(0, len(ids), 4 * capacity):
                     piece = ids[at:at + 4 * capacity]
                     out.append((doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4,

@@ -120,6 +120,16 @@ def test_shards_are_even_and_edits_move_little(docs, rows):
     assert len(sharding.slot_sizes(sized, "size")) <= len(rows)
 
 
+def test_words_are_encoded_as_if_alone():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder = packing.WordEncoder(path)
+    for words in (["it's", "it's,", "İx", "<|endoftext|>", "é", "e\u0301", "\u200b", "12a"], ["a", "\x01", "b\x01c"], ["one"], []):
+        encoder.learn({word.encode() for word in words})
+        for word in words:
+            alone = encoder.tokenizer.encode(word, add_special_tokens=False).ids
+            assert encoder.known[word.encode()] == np.array(alone, "<u4").tobytes()
+
+
 def test_packing(docs, rows):
     from tokenizers import Tokenizer
 
