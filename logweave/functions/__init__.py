@@ -24,7 +24,6 @@ from logweave.functions.numbers import (
 from logweave.functions.text import (
     CONTROL_AND_SPACE,
     field,
-    is_blank,
     jvm_split,
     plain_split,
     trim_ctl,
@@ -41,7 +40,7 @@ from logweave.functions.weblog import (
 __all__ = [
     "CONTROL_AND_SPACE", "access_ts", "approx_distinct", "batch_file_valid", "batch_of_file", "date_parts",
     "decimal_double", "decode_utf8", "double_or_default", "field", "float_literal_double",
-    "hire_year", "hour_of_file_name", "int_or_default", "ip_prefix", "is_blank", "is_valid_long",
+    "hire_year", "hour_of_file_name", "int_or_default", "ip_prefix", "is_valid_long",
     "jvm_split", "long_or_zero", "normalize_access_time", "plain_split", "strict_int",
     "strict_long", "to_double", "to_int", "to_long", "trim_ctl", "url_path", "url_without_query",
 ]

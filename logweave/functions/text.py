@@ -21,12 +21,6 @@ def trim_ctl(c) -> Column:
     return F.trim(as_col(c), F.lit(CONTROL_AND_SPACE))
 
 
-def is_blank(c) -> Column:
-    """True when the value is NULL or only characters at or below U+0020."""
-    col = as_col(c)
-    return col.isNull() | (F.length(trim_ctl(col)) == 0)
-
-
 def jvm_split(c, sep: str) -> Column:
     """Split like java.lang.String.split(sep) with a one-character separator.
 

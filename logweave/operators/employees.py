@@ -11,7 +11,7 @@ Two parsers with different answers are both kept on purpose:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
@@ -120,13 +120,6 @@ def split_rejects(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return parsed.filter(F.col("error").isNull()), parsed.filter(F.col("error").isNotNull())
 
 
-def with_hire_year(df: DataFrame, mode: str = "prefix", hiredate_col: str = "hiredate",
-                   out_col: str = "y") -> DataFrame:
-    """Add the text partition key of the hire date: 'prefix' (first four characters) or
-    'before_dash' (text before the first '-')."""
-    return df.withColumn(out_col, hire_year(hiredate_col, mode))
-
-
 def year_of_line(line_col: str = "line") -> F.Column:
     """Routing key of a raw line: its fifth field up to the first '-' (NULL with fewer fields)."""
     return hire_year(field(plain_split(line_col, "\t"), 5), "before_dash")
@@ -175,3 +168,23 @@ def _latest_versions(versions: DataFrame) -> DataFrame:
 def current_snapshot(scanned: DataFrame) -> DataFrame:
     """The snapshot built from scratch out of every loaded version (needs batch and line_no)."""
     return _latest_versions(snapshot_candidates(scanned))
+
+
+def change_history(scanned: DataFrame) -> DataFrame:
+    """Every version of each employee record: from_batch began it, until_batch replaced it (NULL: current).
+
+    A batch sets a record to its line with the largest line_no. Batches follow each other by number,
+    of any length, then by text. A batch that repeats the record as it was begins no version.
+    """
+    fields = [c for c in EMP_FIELDS if c != "emp_no"]
+    per_batch = scanned.filter(F.col("emp_no").isNotNull()).groupBy("emp_no", "batch").agg(
+        F.max_by(F.struct(*fields), "line_no").alias("record")
+    )
+    number = F.regexp_replace("batch", "^0+", "")
+    in_order = Window.partitionBy("emp_no").orderBy(F.length(number), number, "batch")
+    changed = per_batch.withColumn("_earlier", F.lag("record").over(in_order)).filter(
+        "_earlier IS NULL OR NOT record <=> _earlier"
+    )
+    return changed.select(
+        "emp_no", F.col("batch").alias("from_batch"), F.lead("batch").over(in_order).alias("until_batch"), "record.*"
+    )

@@ -7,7 +7,7 @@ the larger offset); exact repeated rows change nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.session import broadcast_if_small
@@ -116,3 +116,34 @@ def starting_positions(ledger: DataFrame, group: str, partitions: DataFrame) ->
     return partitions.select("topic", "partition").distinct().join(
         saved, ["topic", "partition"], "left"
     ).select("topic", "partition", F.coalesce("next_offset", F.lit(-2)).alias("offset"))
+
+
+def consumption_faults(commits: DataFrame, block: int = 1 << 20) -> DataFrame:
+    """Longest runs of offsets that no commit or more than one commit consumed, with their status.
+
+    commits has group_id, topic, partition, from_offset and until_offset, one row per commit. How
+    many commits cover an offset is a running sum over range ends. It is taken within blocks of
+    offsets on top of each block's starting level, so one busy partition is shared among tasks.
+    """
+    keys = ["group_id", "topic", "partition"]
+    ends = F.explode(F.expr("array(struct(from_offset AS at, 1L AS step), struct(until_offset AS at, -1L AS step))"))
+    steps = (
+        commits.filter("until_offset > from_offset").select(*keys, ends.alias("e")).groupBy(*keys, "e.at")
+        .agg(F.sum("e.step").alias("step")).filter("step != 0").withColumn("block", F.expr(f"at div {block}"))
+    )
+    by_block = Window.partitionBy(*keys).orderBy("block")
+    before = steps.groupBy(*keys, "block").agg(F.sum("step").alias("total")).select(
+        *keys, "block", (F.sum("total").over(by_block) - F.col("total")).alias("before")
+    )
+    within = Window.partitionBy(*keys, "block").orderBy("at")
+    levels = steps.join(before, [*keys, "block"]).withColumn("level", F.col("before") + F.sum("step").over(within))
+
+    def status(level: str) -> str:
+        return f"CASE WHEN {level} = 0 THEN 'skipped' WHEN {level} > 1 THEN 'repeated' ELSE 'once' END"
+
+    changes = levels.select(*keys, "at", F.expr(status("level")).alias("status"),
+                            F.expr(status("(level - step)")).alias("earlier")).filter("status != earlier")
+    until = F.lead("at").over(Window.partitionBy(*keys).orderBy("at"))
+    return changes.select(*keys, F.col("at").alias("from_offset"), until.alias("until_offset"), "status").filter(
+        "status != 'once' AND until_offset IS NOT NULL"
+    )

@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.functions import (
-    access_ts,
     ip_prefix,
-    is_valid_long,
     long_or_zero,
     trim_ctl,
     url_path,
@@ -128,12 +126,3 @@ def resource_hits(log: DataFrame, kind: str = "host_path") -> DataFrame:
         .groupBy("domain", "resource")
         .agg(F.count(F.lit(1)).alias("hits"))
     )
-
-
-def with_access_ts(df: DataFrame, time_col: str = "access_time", out_col: str = "access_ts") -> DataFrame:
-    return df.withColumn(out_col, access_ts(time_col))
-
-
-def traffic_validity(df: DataFrame, traffic_col: str = "traffic") -> DataFrame:
-    """Add traffic_valid: whether the trimmed traffic text is a 64-bit integer."""
-    return df.withColumn("traffic_valid", is_valid_long(traffic_col))

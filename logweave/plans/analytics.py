@@ -6,7 +6,7 @@ analyst would query it; the others use the DataFrame API. Both produce the same
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.functions import approx_distinct
@@ -53,6 +53,35 @@ def approx_uv_by_day(spark: SparkSession, data_dir: str, lg_config_k: int = 12)
     )
 
 
+def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the visitors first seen on a day come back on each later day.
+
+    Only distinct (visitor, day) pairs are put in groups, so a visitor has at most one row a day.
+    Rows without a visitor or a valid date are left out.
+    """
+    day = F.translate("visit_date", "/", "-")
+    seen = read_table(spark, data_dir, "visits").select(
+        "visitor", F.when(day.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), day.try_cast("date")).alias("day")
+    ).filter("visitor IS NOT NULL AND day IS NOT NULL").distinct()
+    cohorts = seen.withColumn("cohort_day", F.min("day").over(Window.partitionBy("visitor")))
+    back = cohorts.groupBy("cohort_day", F.datediff("day", "cohort_day").alias("days_later")).agg(
+        F.count(F.lit(1)).alias("visitors")
+    )
+    size = F.max(F.when(F.col("days_later") == 0, F.col("visitors"))).over(Window.partitionBy("cohort_day"))
+    return back.withColumn("retention", F.col("visitors") / size)
+
+
+VISITOR_RETENTION_SQL = """
+WITH seen AS (
+  SELECT DISTINCT visitor, TRY_CAST(replace(visit_date, '/', '-') AS DATE) AS day FROM visits
+  WHERE visitor IS NOT NULL AND regexp_full_match(replace(visit_date, '/', '-'), '[0-9]{4}-[0-9]{2}-[0-9]{2}')),
+cohorts AS (SELECT visitor, min(day) AS cohort_day FROM seen GROUP BY 1),
+sizes AS (SELECT cohort_day, count(*) AS size FROM cohorts GROUP BY 1)
+SELECT cohort_day, CAST(day - cohort_day AS INTEGER) AS days_later, count(*) AS visitors, count(*) / any_value(size) AS retention
+FROM seen JOIN cohorts USING (visitor) JOIN sizes USING (cohort_day) WHERE day IS NOT NULL GROUP BY 1, 2
+"""
+
+
 # ---------------------------------------------------------------------------------------------
 # Interest lists.
 

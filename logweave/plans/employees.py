@@ -15,6 +15,7 @@ from logweave.operators.employees import (
     EMP_FIELDS,
     EMP_SCHEMA,
     EMP_WITH_YEAR_SCHEMA,
+    change_history,
     current_snapshot,
     permissive_scan,
     split_rejects,
@@ -345,6 +346,28 @@ FROM (
 """
 
 
+def emp_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full history of every employee record across the loaded batches."""
+    return change_history(_emp_versions(spark, data_dir))
+
+
+EMP_CHANGE_HISTORY_SQL = f"""
+WITH lines AS (
+  SELECT *, regexp_extract(file_name, '-([0-9]+)\\.txt$', 1) AS batch FROM ({_PERMISSIVE_SQL})
+  WHERE {_VALID_FILE_SQL} AND split_part(file_name, '-', 1) = 'emp' AND emp_no IS NOT NULL),
+records AS (
+  SELECT emp_no, batch, CAST(batch AS DECIMAL(38,0)) AS number,
+         arg_max({{'ename': ename, 'job': job, 'mgr': mgr, 'hiredate': hiredate, 'sal': sal, 'comm': comm, 'deptno': deptno}}, line_no) AS r
+  FROM lines GROUP BY emp_no, batch),
+versions AS (
+  SELECT * FROM (SELECT *, lag(r) OVER (PARTITION BY emp_no ORDER BY number, batch) AS earlier FROM records)
+  WHERE earlier IS NULL OR r IS DISTINCT FROM earlier)
+SELECT emp_no, batch AS from_batch, lead(batch) OVER (PARTITION BY emp_no ORDER BY number, batch) AS until_batch,
+       r.ename, r.job, r.mgr, r.hiredate, r.sal, r.comm, r.deptno
+FROM versions
+"""
+
+
 def emp_reporting_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Management chain depth and top manager of every employee in the current snapshot."""
     snap = current_snapshot(_emp_versions(spark, data_dir)).select("emp_no", "mgr")

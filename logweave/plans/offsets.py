@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logweave.operators.offsets import commit_offsets as commit_to_ledger
 from logweave.operators.offsets import (
+    consumption_faults,
     partition_bounds,
     resume_positions as resume_points,
 )
@@ -69,3 +70,29 @@ WHERE NOT EXISTS (SELECT 1 FROM new WHERE new.group_id = cur.group_id AND new.to
                   AND new.partition = cur.partition)
 UNION ALL SELECT group_id, topic, partition, next_offset FROM new
 """
+
+
+def ledger_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offset ranges that a consumer group skipped or consumed twice between its commits."""
+    return consumption_faults(read_table(spark, data_dir, "offset_commits").dropDuplicates(["commit_id"]))
+
+
+LEDGER_GAP_AUDIT_SQL = """
+WITH commits AS (SELECT DISTINCT * FROM offset_commits WHERE until_offset > from_offset),
+steps AS (
+  SELECT group_id, topic, partition, pos, sum(step) AS step FROM (
+    SELECT group_id, topic, partition, from_offset AS pos, 1 AS step FROM commits
+    UNION ALL SELECT group_id, topic, partition, until_offset, -1 FROM commits) GROUP BY ALL),
+levels AS (
+  SELECT *, sum(step) OVER w AS level, lead(pos) OVER w AS until FROM steps
+  WINDOW w AS (PARTITION BY group_id, topic, partition ORDER BY pos)),
+pieces AS (
+  SELECT *, CASE WHEN level = 0 THEN 'skipped' WHEN level > 1 THEN 'repeated' ELSE '' END AS status
+  FROM levels WHERE until IS NOT NULL),
+runs AS (
+  SELECT *, sum(starts) OVER (PARTITION BY group_id, topic, partition ORDER BY pos) AS run FROM (
+    SELECT *, CASE WHEN status = lag(status) OVER (PARTITION BY group_id, topic, partition ORDER BY pos) THEN 0 ELSE 1 END AS starts
+    FROM pieces))
+SELECT group_id, topic, partition, min(pos) AS from_offset, max(until) AS until_offset, status
+FROM runs WHERE status <> '' GROUP BY group_id, topic, partition, run, status
+"""

@@ -9,6 +9,8 @@ DuckDB SQL over the same tables; the test suite compares the two.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,15 +111,19 @@ def _ip_prefix_sql(c: str) -> str:
 # ---------------------------------------------------------------------------------------------
 # Flagship: integer traffic per site.
 
-def traffic_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_traffic(log: DataFrame) -> DataFrame:
     """Total integer traffic per trimmed site, largest first, site ascending on ties."""
-    log = _log(spark, data_dir)
     totals = log.groupBy(trim_ctl("domain").alias("domain")).agg(
         F.sum(long_or_zero("traffic")).alias("total_traffic")
     )
     return order_by_metric(totals, "total_traffic", ["domain"])
 
 
+def traffic_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic of every site in the data folder's log."""
+    return site_traffic(_log(spark, data_dir))
+
+
 TRAFFIC_BY_DOMAIN_SQL = f"""
 SELECT {_trim_sql('domain')} AS domain, CAST(sum({_long0_sql('traffic')}) AS BIGINT) AS total_traffic
 FROM access_log GROUP BY 1 ORDER BY total_traffic DESC, domain ASC NULLS LAST
@@ -375,14 +381,19 @@ GROUP BY 1 ORDER BY pv DESC, province
 """
 
 
-def top_provinces(spark: SparkSession, data_dir: str, k: int = 40) -> DataFrame:
+def most_viewed_provinces(log: DataFrame, prefixes: DataFrame, k: int = 40) -> DataFrame:
     """The k provinces with the most page views, with rank 1..k."""
-    pv = _province_log(spark, data_dir).groupBy("province").agg(F.count(F.lit(1)).alias("pv"))
+    pv = with_province(log.select("ip"), prefixes).groupBy("province").agg(F.count(F.lit(1)).alias("pv"))
     return top_k(pv, [F.col("pv").desc(), F.col("province").asc()], k).select(
         "province", "pv", F.col("rank").cast("int").alias("rank")
     )
 
 
+def top_provinces(spark: SparkSession, data_dir: str, k: int = 40) -> DataFrame:
+    """The most viewed provinces of the data folder's log."""
+    return most_viewed_provinces(_log(spark, data_dir), read_table(spark, data_dir, "ip_prefixes"), k)
+
+
 TOP_PROVINCES_SQL = f"""
 SELECT province, pv, CAST(row_number() OVER (ORDER BY pv DESC, province) AS INTEGER) AS rank FROM (
   SELECT {_PROVINCE_SQL} AS province, count(*) AS pv
@@ -455,15 +466,20 @@ WHERE rank <= 3
 """
 
 
-def top_path_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+def favourite_paths(log: DataFrame) -> DataFrame:
     """The single most requested path of each site (host and query ignored)."""
-    hits = resource_hits(_log(spark, data_dir), "path")
+    hits = resource_hits(log, "path")
     ranked = top_n_per_group(
         hits, ["domain"], [F.col("hits").desc(), F.col("resource").asc_nulls_last()], 1
     )
     return ranked.select("domain", "resource", "hits")
 
 
+def top_path_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most requested path of every site in the data folder's log."""
+    return favourite_paths(_log(spark, data_dir))
+
+
 TOP_PATH_BY_DOMAIN_SQL = f"""
 SELECT domain, resource, hits FROM (
   SELECT domain, resource, hits,
@@ -474,16 +490,21 @@ WHERE rn = 1
 """
 
 
-def top_urls(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
+def most_requested(log: DataFrame, k: int = 1) -> DataFrame:
     """The k most requested host-and-path resources over all sites."""
     hits = (
-        _log(spark, data_dir).select(url_without_query("url").alias("resource"))
+        log.select(url_without_query("url").alias("resource"))
         .groupBy("resource").agg(F.count(F.lit(1)).alias("hits"))
     )
     ranked = top_k(hits, [F.col("hits").desc(), F.col("resource").asc_nulls_last()], k)
     return ranked.select("resource", "hits", F.col("rank").cast("int").alias("rank"))
 
 
+def top_urls(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
+    """The most requested resources of the data folder's log."""
+    return most_requested(_log(spark, data_dir), k)
+
+
 TOP_URLS_SQL = f"""
 SELECT resource, hits, CAST(row_number() OVER (ORDER BY hits DESC, resource ASC NULLS LAST) AS INTEGER) AS rank
 FROM (SELECT {_url_without_query_sql('url')} AS resource, count(*) AS hits FROM access_log GROUP BY 1)
@@ -676,35 +697,45 @@ WHERE length(coalesce({_trim_sql('l.domain')}, '')) > 0 AND {_access_ts_sql('l.a
 """
 
 
-REPORTS = ("traffic_by_domain", "top_provinces", "top_path_by_domain", "top_urls")
-
-
-def run_log_reports(spark: SparkSession, data_dir: str, out_root: str,
-                    top_provinces_k: int = 40, top_urls_k: int = 1) -> DataFrame:
-    """Run the four core log reports on one log input and write each as Parquet under out_root.
+def run_log_reports(log: DataFrame, prefixes: DataFrame, out_root: str,
+                    top_provinces_k: int = 40, top_urls_k: int = 1) -> dict[str, DataFrame]:
+    """Run the four core reports on one log, stored as a table or as raw files, and write each as Parquet.
 
-    out_root/<report> must not exist yet; each run writes to a new folder.
-
-    Each report reads only the columns it needs from the columnar log, so the four scans are
-    pruned rather than cached. Returns one row per report: its name, path and row count.
+    out_root/<report> must not exist yet; each run writes to a new folder. Each report reads only the
+    columns it needs, so a columnar log is scanned four times rather than cached. Returns the stored reports.
     """
     reports = {
-        "traffic_by_domain": traffic_by_domain(spark, data_dir),
-        "top_provinces": top_provinces(spark, data_dir, top_provinces_k),
-        "top_path_by_domain": top_path_by_domain(spark, data_dir),
-        "top_urls": top_urls(spark, data_dir, top_urls_k),
+        "traffic_by_domain": site_traffic(log),
+        "top_provinces": most_viewed_provinces(log, prefixes, top_provinces_k),
+        "top_path_by_domain": favourite_paths(log),
+        "top_urls": most_requested(log, top_urls_k),
     }
-    summary = []
     for name, df in reports.items():
-        path = f"{out_root}/{name}"
-        df.write.parquet(path)
-        summary.append((name, path, spark.read.parquet(path).count()))
-    return spark.createDataFrame(summary, "report string, path string, rows bigint")
+        df.write.parquet(f"{out_root}/{name}")
+        reports[name] = log.sparkSession.read.schema(df.schema).parquet(f"{out_root}/{name}")
+    return reports
 
 
 def log_reports_entry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report runner over the data folder's log, writing to a fresh output folder."""
-    return run_log_reports(spark, data_dir, new_work_dir(spark, "log-reports"))
+    """The core reports over the data folder's log: name, output path and row count of each."""
+    out_root = new_work_dir(spark, "log-reports")
+    reports = run_log_reports(_log(spark, data_dir), read_table(spark, data_dir, "ip_prefixes"), out_root)
+    summary = [(name, f"{out_root}/{name}", df.count()) for name, df in reports.items()]
+    return spark.createDataFrame(summary, "report string, path string, rows bigint")
+
+
+def combined_log_reports(log: DataFrame, prefixes: DataFrame, out_root: str) -> DataFrame:
+    """Write the four core reports and return all their rows as (report, domain, item, value)."""
+    reports = run_log_reports(log, prefixes, out_root)
+    layout = {
+        "traffic_by_domain": ("domain", "NULL", "total_traffic"),
+        "top_provinces": ("NULL", "province", "pv"),
+        "top_path_by_domain": ("domain", "resource", "hits"),
+        "top_urls": ("NULL", "resource", "hits"),
+    }
+    rows = [reports[name].selectExpr(f"'{name}' AS report", f"string({domain}) AS domain", f"string({item}) AS item", f"{value} AS value")
+            for name, (domain, item, value) in layout.items()]
+    return reduce(DataFrame.unionAll, rows)
 
 
 def pv_uv_by_domain_day(spark: SparkSession, data_dir: str) -> DataFrame:

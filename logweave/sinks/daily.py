@@ -104,6 +104,7 @@ def load_files_by_day(spark: SparkSession, good: DataFrame, bad: DataFrame, root
     for day in days:
         _swap(fs, f"{staging}/good/day={day}", f"{good_path}/day={day}",
               f"{superseded}/good/day={day}")
+    fs.mkdirs(good_path)  # a load of nothing but bad rows leaves an empty dataset, not a missing one
     _swap(fs, f"{staging}/quarantine", q_path, f"{superseded}/quarantine")
     _swap(fs, f"{staging}/_manifest", manifest_path, f"{superseded}/_manifest")
     fs.remove_own_tree(staging)

@@ -22,26 +22,15 @@ def read_tsv(spark: SparkSession, path: str, schema: StructType,
              with_file_name: bool = False) -> DataFrame:
     """Headerless tab-separated files with a declared schema, read permissively.
 
-    Quotes and escapes are switched off so a field is exactly the text between tabs. A short line
-    gives NULL for its missing trailing fields, a field that does not parse as its type is NULL,
-    and no row is dropped or fails the job.
+    A field is exactly the text between tabs. Empty fields and those that a short line lacks are NULL, as
+    is one that does not read as its type. Only empty lines are skipped: the CSV reader would also skip
+    lines of nothing but tabs or spaces.
     """
-    reader = (
-        spark.read.schema(schema)
-        .option("sep", "\t")
-        .option("header", "false")
-        .option("mode", "PERMISSIVE")
-        .option("quote", "\u0000")
-        .option("escape", "\u0000")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("nullValue", "")
-        .option("emptyValue", "")
-    )
-    df = reader.csv(path)
-    if with_file_name:
-        df = df.withColumn("file_name", F.col("_metadata.file_name"))
-    return df
+    parts = F.split("line", "\t", -1)
+    fields = [F.nullif(F.get(parts, F.lit(i)), F.lit("")).try_cast(f.dataType).alias(f.name)
+              for i, f in enumerate(schema.fields)]
+    lines = read_lines(spark, path, with_file_name).filter(F.length("line") > 0)
+    return lines.select(*fields, *["file_name"] * with_file_name)
 
 
 def read_access_log_tsv(spark: SparkSession, path: str) -> DataFrame:

@@ -83,15 +83,15 @@ def test_stream_jobs_equal_the_same_transform_on_the_table(spark, folder):
         msg.space_word_counts(lines))
 
 
-def test_report_runner_writes_the_four_reports(spark, tmp_dir):
-    summary = {r["report"]: r for r in reports.run_log_reports(spark, FOLDER, tmp_dir).collect()}
-    assert set(summary) == set(reports.REPORTS)
+def test_report_runner_writes_the_four_reports(spark):
+    summary = {r["report"]: r for r in reports.log_reports_entry(spark, FOLDER).collect()}
     direct = {
         "traffic_by_domain": reports.traffic_by_domain(spark, FOLDER),
         "top_provinces": reports.top_provinces(spark, FOLDER),
         "top_path_by_domain": reports.top_path_by_domain(spark, FOLDER),
         "top_urls": reports.top_urls(spark, FOLDER),
     }
+    assert set(summary) == set(direct)
     for name, df in direct.items():
         written = spark.read.parquet(summary[name]["path"])
         assert rows(written) == rows(df)

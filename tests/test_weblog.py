@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from logweave.operators.ranking import top_k, top_n_per_group
@@ -13,6 +15,7 @@ from logweave.operators.weblog import (
     resource_hits,
     with_province,
 )
+from logweave.plans import weblog_history
 from logweave.plans import weblog_reports as reports
 from logweave.sinks.partitioned import data_files
 from logweave.sources.text import read_access_log_tsv
@@ -82,11 +85,13 @@ def test_tsv_reader_keeps_short_lines_and_file_names(spark, tmp_dir):
     with open(path, "w", encoding="utf-8") as f:
         f.write("a.test\t100\thttps://a.test/x?y=1\t10.0.0.1\t[2026-03-01 00:00:01]\n")
         f.write("b.test\t1BB\n")
+        f.write("\t\t\n\n \n")  # a line of tabs and one of a space are rows, an empty one is not
         f.write("c.test\t\"5\"\thttps://c.test/\"q\"\t10.0.0.2\t[2026-03-01 00:00:02]\textra\n")
     open(os.path.join(tmp_dir, "access-2026030101-edge1.log"), "w").close()
     df = read_access_log_tsv(spark, tmp_dir)
     got = {r["domain"]: r for r in df.collect()}
-    assert len(got) == 3
+    assert set(got) == {"a.test", "b.test", "c.test", None, " "}
+    assert df.count() == 5
     assert got["b.test"]["traffic"] == "1BB" and got["b.test"]["url"] is None
     assert got["c.test"]["traffic"] == '"5"' and got["c.test"]["url"] == 'https://c.test/"q"'
     assert got["a.test"]["file_name"] == "access-2026030100-edge1.log"
@@ -129,6 +134,30 @@ def test_daily_ingest_is_rerunnable_and_keeps_other_files(spark, tmp_dir):
                for d in ("day=2026-03-02", "day=2026-03-03"))
 
 
+def test_daily_ingest_of_nothing_but_bad_rows_is_empty(spark, tmp_dir):
+    log = spark.createDataFrame([("", "5", None, None, "[-]", "access-2026030300-e.log")], LOG_SCHEMA)
+    reports.ingest_access_log(log, prefixes(spark), tmp_dir)
+    reports.ingest_access_log(log, prefixes(spark), tmp_dir)
+    assert reports.read_ingested(spark, tmp_dir).count() == 0
+    assert spark.read.parquet(f"{tmp_dir}/quarantine").count() == 1
+
+
+def test_weekly_traffic_reads_only_the_chosen_weeks(spark, tmp_dir):
+    log = spark.createDataFrame(
+        [("a.test", "10", None, None, f"[2026-03-{day:02} 23:59:59]", "access-2026030201-e.log") for day in (1, 2, 8, 9)],
+        LOG_SCHEMA,
+    )
+    reports.ingest_access_log(log, prefixes(spark), tmp_dir)
+    week = datetime.date(2026, 3, 2)
+    chosen = weblog_history.weekly_traffic(spark, tmp_dir, week, week)
+    assert [tuple(r) for r in chosen.collect()] == [("a.test", week, 2, 20)]
+    assert {r.week_start.day: r.rows for r in weblog_history.weekly_traffic(spark, tmp_dir).collect()} == {23: 1, 2: 2, 9: 1}
+    plan = chosen._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
+    with pytest.raises(ValueError):
+        weblog_history.weekly_traffic(spark, tmp_dir, datetime.date(2026, 3, 3))
+
+
 def test_broadcast_only_below_the_row_limit(spark):
     from logweave.session import broadcast_if_small
 
