@@ -3,7 +3,7 @@
 Two hashed n-gram models, one of the documents labelled good and one of raw text, give each document a
 weight: how much likelier its n-grams are under the good model. The raw model is fitted on all labelled
 documents, good or not: labels may avoid copies, and copies would make harmless n-grams look bad. For the
-same reason only one of each group of labelled near copies is used. Weights never exceed 1, so long documents
+same reason each labelled text counts once, however often it occurs. Weights never exceed 1, so long documents
 cannot buy off their bad passages, and n-grams whose counts differ by no more than chance are neutral.
 Documents are then drawn without replacement by Gumbel top-k over their log weights, as many as the
 weights say are good.
@@ -30,7 +30,7 @@ _CACHED = 500_000
 
 
 def hashed_ngrams(texts, cache: dict[str, int]):
-    """For each text, its hashed words and word pairs, and a key that near copies mostly share.
+    """For each text, its hashed words and word pairs.
 
     Shouted words, runs of symbols and immediate repetitions each map to one feature of their own.
     """
@@ -46,8 +46,7 @@ def hashed_ngrams(texts, cache: dict[str, int]):
         hashes = np.fromiter(map(cache.__getitem__, words), "uint64", len(words))
         pairs = (hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:]) >> np.uint64(1)
         pairs[hashes[:-1] == hashes[1:]] = 1
-        key = (pairs * np.uint64(0xD6E8FEB86659FD93)).min() if len(pairs) else hashes.sum()
-        yield np.concatenate([hashes, pairs]).astype("int64"), int(key >> np.uint64(1))
+        yield np.concatenate([hashes, pairs]).astype("int64")
 
 
 def _log_ratios(n_good: np.ndarray, n_all: np.ndarray, share: float) -> np.ndarray:
@@ -59,16 +58,9 @@ def _log_ratios(n_good: np.ndarray, n_all: np.ndarray, share: float) -> np.ndarr
 
 
 def _distinct_labelled(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """(text, is_good) of labelled documents, one of each group of near copies."""
-    def keys(frames):
-        cache = {}
-        for frame in frames:
-            yield frame[["labelled_id"]].assign(copy_key=[key for _, key in hashed_ngrams(frame["text"], cache)])
-
-    marked = docs.join(broadcast_if_stored_small(labelled), F.expr("doc_id = labelled_id")).select("labelled_id", "text", "is_good")
-    chosen = store(marked.select("labelled_id", "text").mapInPandas(keys, f"labelled_id {dict(docs.dtypes)['doc_id']}, copy_key bigint")
-                   .groupBy("copy_key").agg(F.min("labelled_id").alias("chosen_id")), "distinct-labelled")
-    return marked.join(broadcast_if_stored_small(chosen), F.expr("labelled_id = chosen_id"), "left_semi").select("text", "is_good")
+    """(text, is_good) of labelled documents, each text once; copies that disagree are not good."""
+    marked = docs.join(broadcast_if_stored_small(labelled), F.expr("doc_id = labelled_id"))
+    return marked.groupBy("text").agg(F.expr("bool_and(is_good)").alias("is_good"))
 
 
 def fit(docs: DataFrame, labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -82,7 +74,7 @@ def fit(docs: DataFrame, labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     def count_buckets(frames):
         cache, held, documents = {}, np.zeros((2, BUCKETS)), np.zeros(2)
         for frame in frames:
-            for is_good, (ngrams, _) in zip(frame["is_good"], hashed_ngrams(frame["text"], cache)):
+            for is_good, ngrams in zip(frame["is_good"], hashed_ngrams(frame["text"], cache)):
                 buckets = np.unique(ngrams % BUCKETS)
                 held[1, buckets] += 1
                 held[0, buckets] += bool(is_good)
@@ -106,7 +98,7 @@ def fit(docs: DataFrame, labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     def count_ngrams(frames):
         cache = {}
         for frame in frames:
-            found = [(np.unique(ngrams[suspect[ngrams % BUCKETS]]), is_good) for is_good, (ngrams, _) in
+            found = [(np.unique(ngrams[suspect[ngrams % BUCKETS]]), is_good) for is_good, ngrams in
                      zip(frame["is_good"], hashed_ngrams(frame["text"], cache))]
             if found:
                 yield pd.DataFrame({"ngram": np.concatenate([n for n, _ in found]),
@@ -134,7 +126,7 @@ def weigh(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], seed: int = 0)
     def score(frames):
         cache = {}
         for frame in frames:
-            weights = [log_weight(ngrams) if len(known) else 0.0 for ngrams, _ in hashed_ngrams(frame["text"], cache)]
+            weights = [log_weight(ngrams) if len(known) else 0.0 for ngrams in hashed_ngrams(frame["text"], cache)]
             yield frame.drop(columns="text").assign(log_weight=np.array(weights, float))
 
     columns = docs.selectExpr("doc_id", "text", "xxhash64(text) AS text_hash")
