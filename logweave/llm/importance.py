@@ -1,9 +1,11 @@
 """Quality selection by importance resampling.
 
-Two hashed n-gram models, one of the documents labelled good and one of raw text, give each document a
-weight: how much likelier its n-grams are under the good model. The raw model is fitted on all labelled
-documents, good or not: labels may avoid copies, and copies would make harmless n-grams look bad. For the
-same reason each labelled text counts once, however often it occurs. Weights never exceed 1, so long documents
+Two hashed n-gram models, one of the documents labelled good and one of the whole corpus, give each document
+a weight: how much likelier its n-grams are under the good model. The raw model counts every document, so
+junk of a kind that no label covers is rare among good documents too and weighs little. Copies and near copies
+share one document's count among them, each with its own label, or their harmless n-grams would look good or
+bad with them. Where labels tell good from bad, a deficit among the labelled documents
+alone is evidence as well, as it shows in fewer documents. Weights never exceed 1, so long documents
 cannot buy off their bad passages, and n-grams whose counts differ by no more than chance are neutral.
 Documents are then drawn without replacement by Gumbel top-k over their log weights, as many as the
 weights say are good.
@@ -22,11 +24,12 @@ from pyspark.sql import functions as F
 from logweave.llm.common import broadcast_if_stored_small, read_documents, store
 
 BUCKETS = 1 << 18
-MAX_LABELLED = 1_000_000  # the models are fitted on at most about this many labelled documents
 SHARPNESS = 20.0  # log weights are multiplied by this before the Gumbel noise is added
 CHANCE = 5.0  # standard deviations within which counts agree
 LEAST_RATIO = 0.3  # n-grams are held against a document only when this much rarer among good ones
+COPY_KEYS = 6
 _CACHED = 500_000
+_FACTORS = np.random.default_rng(0).integers(1 << 63, size=4 * COPY_KEYS, dtype="uint64") * np.uint64(2) + np.uint64(1)
 
 
 def hashed_ngrams(texts, cache: dict[str, int]):
@@ -50,17 +53,53 @@ def hashed_ngrams(texts, cache: dict[str, int]):
 
 
 def _log_ratios(n_good: np.ndarray, n_all: np.ndarray, share: float) -> np.ndarray:
-    """Log ratio of the good to the raw model where it is clearly below chance, else 0."""
+    """Log ratio of the good model to that of all documents counted where it is clearly below chance, else 0."""
     expected = n_all * share
     log_ratio = np.log((n_good + 1) / (expected + 1))
     by_chance = expected - n_good <= CHANCE * np.sqrt(expected * (1 - share))
     return np.where(by_chance | (log_ratio > np.log(LEAST_RATIO)), 0.0, log_ratio)
 
 
-def _distinct_labelled(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """(text, is_good) of labelled documents, each text once; copies that disagree are not good."""
-    marked = docs.join(broadcast_if_stored_small(labelled), F.expr("doc_id = labelled_id"))
-    return marked.groupBy("text").agg(F.expr("bool_and(is_good)").alias("is_good"))
+def copy_keys(ngrams: np.ndarray) -> np.ndarray:
+    """COPY_KEYS hashes of a text; two texts share each with the fourth power of their similarity."""
+    if not len(ngrams):
+        return np.zeros(COPY_KEYS, "int64")
+    distinct = np.unique(ngrams).astype("uint64")
+    least = np.array([_mixed(distinct * factor).min() for factor in _FACTORS]).reshape(COPY_KEYS, 4)
+    keys = np.arange(COPY_KEYS, dtype="uint64")
+    for column in least.T:
+        keys = _mixed(keys * np.uint64(0x9E3779B97F4A7C15) + column)
+    return keys.astype("int64")
+
+
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    return (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+
+
+def text_shares(docs: DataFrame) -> DataFrame:
+    """(shared_hash, share) of the texts that have copies or near copies: one by how many documents share a key.
+
+    Unlike texts hardly ever share a key, so they keep their full count.
+    """
+    def keys(frames):
+        cache = {}
+        for frame in frames:
+            yield frame[["text_hash"]].assign(copy_keys=[copy_keys(ngrams) for ngrams in hashed_ngrams(frame["text"], cache)])
+
+    keyed = store(docs.selectExpr("xxhash64(text) AS text_hash", "text").mapInPandas(keys, "text_hash bigint, copy_keys array<bigint>"), "copy-keys")
+    single = keyed.selectExpr("text_hash", "explode(copy_keys) AS copy_key")
+    shared = store(single.groupBy("copy_key").agg(F.count("*").alias("n")).where("n > 1"), "shared-keys")
+    return store(single.join(broadcast_if_stored_small(shared), "copy_key").groupBy(F.col("text_hash").alias("shared_hash"), "copy_key")
+                 .agg(F.first("n").alias("n")).groupBy("shared_hash")
+                 .agg(F.expr(f"{COPY_KEYS}D / (sum(n) + {COPY_KEYS} - count(*))").alias("share")), "text-shares")
+
+
+def _counted(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+    """(text, n_good, n_labelled, n_all): what each document adds to the counts."""
+    return (docs.join(broadcast_if_stored_small(text_shares(docs)), F.expr("xxhash64(text) = shared_hash"), "left")
+            .join(broadcast_if_stored_small(labelled), F.expr("doc_id = labelled_id"), "left")
+            .selectExpr("text", "coalesce(share, 1D) AS n_all", "is_good")
+            .selectExpr("text", "if(is_good, n_all, 0D) AS n_good", "if(is_good IS NULL, 0D, n_all) AS n_labelled", "n_all"))
 
 
 def fit(docs: DataFrame, labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -69,44 +108,44 @@ def fit(docs: DataFrame, labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     labelled has distinct `labelled_id` and `is_good`. Counts over a fixed number of buckets find the few
     buckets worth a closer look; exact counts follow for the n-grams in those alone.
     """
-    examples = _distinct_labelled(docs, labelled)
+    examples = _counted(docs, labelled)
+    names = ["n_good", "n_labelled", "n_all"]
 
     def count_buckets(frames):
-        cache, held, documents = {}, np.zeros((2, BUCKETS)), np.zeros(2)
+        cache, held, documents = {}, np.zeros((BUCKETS, 3)), np.zeros(3)
         for frame in frames:
-            for is_good, ngrams in zip(frame["is_good"], hashed_ngrams(frame["text"], cache)):
-                buckets = np.unique(ngrams % BUCKETS)
-                held[1, buckets] += 1
-                held[0, buckets] += bool(is_good)
-                documents += [bool(is_good), 1]
-        seen = np.flatnonzero(held[1])
-        yield pd.DataFrame({"bucket": [-1, *seen], "n_good": [documents[0], *held[0, seen]], "n_all": [documents[1], *held[1, seen]]})
-
-    sums = [F.sum("n_good").alias("n_good"), F.sum("n_all").alias("n_all")]
-    counts = (examples.mapInPandas(count_buckets, "bucket int, n_good double, n_all double")
+            for adds, ngrams in zip(frame[names].to_numpy(), hashed_ngrams(frame["text"], cache)):
+                held[np.unique(ngrams % BUCKETS)] += adds
+                documents += adds
+        seen = np.flatnonzero(held[:, 2])
+        yield pd.DataFrame(np.vstack([documents, held[seen]]), columns=names).assign(bucket=[-1, *seen])
+
+    sums = [F.sum(name).alias(name) for name in names]
+    counts = (examples.mapInPandas(count_buckets, "bucket int, n_good double, n_labelled double, n_all double")
               .groupBy("bucket").agg(*sums).toPandas().set_index("bucket"))
-    n_good, n_all = counts.loc[-1] if -1 in counts.index else (0, 0)
+    n_good, n_labelled, n_all = counts.loc[-1] if -1 in counts.index else (0, 0, 0)
     if not 0 < n_good < n_all:
         return np.zeros(0, "int64"), np.zeros(0)
-    share = n_good / n_all
+    shares = {"n_labelled": n_good / n_labelled, "n_all": n_good / n_all}
     counts = counts.drop(index=-1)
     suspect = np.zeros(BUCKETS, bool)
-    # Harmless n-grams in a bucket dilute a bad one, so any clear deficit counts here.
-    expected = counts["n_all"].to_numpy() * share
-    suspect[counts.index[expected - counts["n_good"].to_numpy() > CHANCE / 2 * np.sqrt(expected * (1 - share))]] = True
+    for name, share in shares.items():
+        # Harmless n-grams in a bucket dilute a bad one, so any clear deficit counts here.
+        expected = counts[name].to_numpy() * share
+        suspect[counts.index[expected - counts["n_good"].to_numpy() > CHANCE / 2 * np.sqrt(expected * (1 - share))]] = True
 
     def count_ngrams(frames):
         cache = {}
         for frame in frames:
-            found = [(np.unique(ngrams[suspect[ngrams % BUCKETS]]), is_good) for is_good, ngrams in
-                     zip(frame["is_good"], hashed_ngrams(frame["text"], cache))]
+            found = [np.unique(ngrams[suspect[ngrams % BUCKETS]]) for ngrams in hashed_ngrams(frame["text"], cache)]
             if found:
-                yield pd.DataFrame({"ngram": np.concatenate([n for n, _ in found]),
-                                    "n_good": np.repeat([float(g) for _, g in found], [len(n) for n, _ in found])}).assign(n_all=1.0)
+                adds = np.repeat(frame[names].to_numpy(), [len(n) for n in found], axis=0)
+                yield pd.DataFrame(adds, columns=names).assign(ngram=np.concatenate(found)).groupby("ngram", as_index=False).sum()
 
-    exact = (examples.mapInPandas(count_ngrams, "ngram bigint, n_good double, n_all double").groupBy("ngram").agg(*sums)
-             .where(f"n_all * {share} - n_good > {CHANCE} * sqrt(n_all * {share * (1 - share)})").orderBy("ngram").toPandas())
-    ratios = _log_ratios(exact["n_good"].to_numpy(float), exact["n_all"].to_numpy(float), share)
+    clear = " OR ".join(f"{name} * {share} - n_good > {CHANCE} * sqrt({name} * {share * (1 - share)})" for name, share in shares.items())
+    exact = (examples.mapInPandas(count_ngrams, "ngram bigint, n_good double, n_labelled double, n_all double").groupBy("ngram").agg(*sums)
+             .where(clear).orderBy("ngram").toPandas())
+    ratios = np.minimum(*(_log_ratios(exact["n_good"].to_numpy(float), exact[name].to_numpy(float), share) for name, share in shares.items()))
     return exact["ngram"].to_numpy("int64")[ratios < 0], ratios[ratios < 0]
 
 
@@ -161,10 +200,8 @@ def resample(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
 
     labels has doc_id, quality and toxic. Without any good label all documents weigh the same and stay.
     """
-    known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy(F.col("doc_id").alias("labelled_id")).agg(
-        F.expr("bool_and(quality = 1 AND coalesce(toxic, 0) = 0)").alias("is_good"))
-    every = -(-known.count() // MAX_LABELLED) or 1
-    labelled = store(known.where(f"pmod(xxhash64(labelled_id), {every}) = 0"), "labelled-documents")
+    labelled = store(labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy(F.col("doc_id").alias("labelled_id")).agg(
+        F.expr("bool_and(quality = 1 AND coalesce(toxic, 0) = 0)").alias("is_good")), "labelled-documents")
     drawn = store(weigh(docs, fit(docs, labelled), seed), "importance-draws")
     k = drawn.agg(F.expr(f"cast(round(coalesce(sum(exp({SHARPNESS}D * log_weight)), 0D)) AS bigint)")).first()[0]
     threshold = top_k_threshold(drawn, k) if k else float("inf")

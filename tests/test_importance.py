@@ -25,3 +25,11 @@ def test_labelled_documents_with_a_shared_phrase_all_count(spark):
     docs = [(i, invented_text(rng, *["grumblewort"] * (i % 10 == 9))) for i in range(400)]
     found = weights(spark, docs, [(i, int(i % 10 != 9), 0) for i in range(400)])
     assert all((found[i] < 0) == (i % 10 == 9) for i in found)
+
+
+def test_junk_that_no_label_covers_weighs_less(spark):
+    rng = random.Random(2)
+    docs = [(i, invented_text(rng, *["cheapwatches"] * (i >= 600))) for i in range(800)]
+    docs += [(i, docs[0][1]) for i in range(800, 1000)]  # copies of a good document
+    found = weights(spark, docs, [(i, int(i % 10 != 9), 0) for i in range(300)])
+    assert all((found[i] < 0) == (600 <= i < 800) for i in found)
