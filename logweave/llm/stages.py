@@ -46,6 +46,6 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack what is left into training sequences."""
+    """Pack what is left into training sequences; each piece carries its token ids."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack(store(packing.tokenize(docs, path), "pieces"))
+    return packing.pack(store(packing.tokenize(docs, path, keep_ids=True), "pieces"))
