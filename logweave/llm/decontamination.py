@@ -1,10 +1,10 @@
 """Benchmark decontamination with a positional inverted index.
 
-Every window of a benchmark item is looked up by its rarest term: the corpus counts of all benchmark
-terms decide which term that is, and only the postings (term, document, position) of those rare terms
-are stored. Each posting, shifted by the term's offset in the window, proposes one place in one
-document; the lists of the window's other terms are intersected there. A full intersection is an exact
-phrase match, a partial one within a few words is a near match.
+Every window of a benchmark item is looked up by its rarest terms, one more than may differ in a near
+match, so at least one of them stands in every match. The corpus counts of all benchmark terms decide which
+terms those are. Each of their postings (term, document, position, neighbours), shifted by the term's offset in the
+window, proposes one place in one document if enough neighbours agree; there the window's other terms are
+looked for. All in place are an exact phrase match, most of them within a few words of it a near match.
 """
 
 from __future__ import annotations
@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from logweave.llm.common import broadcast_if_stored_small, read_documents, store
 
 WINDOW = 10
+REACH = 3  # neighbours on either side that a posting carries
+SLACK = 2  # words that a term may be off its place in a near match
+_BESIDE = [k for k in range(-REACH, REACH + 1) if k]
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -34,9 +37,9 @@ def phrases_of(items: DataFrame, id_col: str, text_col: str, window: int = WINDO
 
 
 def build_index(docs: DataFrame, phrases: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(lookup, postings): each window's rarest term with its offset, and the postings of those terms.
+    """(lookup, postings): each window's rarest terms with their offsets, and the postings of those terms.
 
-    docs has doc_id and text. Windows with a term that the corpus lacks cannot occur and have no row.
+    docs has doc_id and text. Terms that the corpus lacks count among the rarest but propose no place.
     """
     terms = store(phrases.selectExpr("explode(phrase) AS term").distinct(), "benchmark-terms")
     tokens = docs.selectExpr("doc_id", f"posexplode({words_of('text')}) AS (pos, term)")
@@ -47,29 +50,39 @@ def build_index(docs: DataFrame, phrases: DataFrame) -> tuple[DataFrame, DataFra
         .join(counts, "term", "left")
         .groupBy("phrase").agg(
             F.first("items").alias("items"),
-            F.min(F.expr("struct(coalesce(n, 0L) AS n, offset, term)")).alias("rarest"))
-        .where("rarest.n > 0")
-        .selectExpr("rarest.term", "rarest.offset", "phrase", "items"), "phrase-lookup")
+            F.array_sort(F.collect_list(F.expr("struct(coalesce(n, 0L) AS n, offset, term)"))).alias("terms"))
+        .selectExpr("phrase", "items", "inline(slice(terms, 1, 1 + size(phrase) div 5))").where("n > 0")
+        .selectExpr("term", "offset", "phrase", "items", *[f"get(phrase, offset + {k}) AS beside_{i}" for i, k in enumerate(_BESIDE)]), "phrase-lookup")
     rare = store(lookup.select("term").distinct(), "rare-terms")
-    postings = store(tokens.join(broadcast_if_stored_small(rare), "term"), "postings")
+    shifted = [f"slice(ws, {k + 1}, size(ws))" if k > 0 else f"concat(array_repeat(cast(NULL AS string), {-k}), ws)" for k in _BESIDE]
+    postings = (docs.selectExpr("doc_id", f"{words_of('text')} AS ws")
+                .selectExpr("doc_id", f"posexplode(arrays_zip(ws, {', '.join(shifted)})) AS (pos, held)")
+                .selectExpr("doc_id", "pos", "held.ws AS term", *[f"held.`{i + 1}` AS found_{i}" for i in range(len(_BESIDE))])
+                .join(broadcast_if_stored_small(rare), "term"))
     return lookup, postings
 
 
 def match_phrases(docs: DataFrame, phrases: DataFrame) -> DataFrame:
     """Per document: its words, hit words, and the items whose windows occur in it, exactly or nearly.
 
-    `near_items` are items one of whose windows shares at least 8 in 10 of its words, in place, with the
-    document at a place its rarest term proposes.
+    `near_items` are items one of whose windows has at least 8 in 10 of its words in one place of the document,
+    each at most SLACK words off.
     """
     lookup, postings = build_index(docs, phrases)
-    places = (postings.join(broadcast_if_stored_small(lookup), "term")
-              .selectExpr("doc_id AS place_doc", "pos - offset AS start", "phrase", "items").where("start >= 0")
+    def count(condition: str) -> str:
+        return " + ".join(f"int({condition.format(i=i)})" for i in range(len(_BESIDE)))
+
+    # Two neighbours in place, or at the edge of a window as many as are left when all that may differ do.
+    agree = f"{count('found_{i} <=> beside_{i} AND beside_{i} IS NOT NULL')} >= least(2, {count('beside_{i} IS NOT NULL')} - size(phrase) div 5)"
+    places = (postings.join(broadcast_if_stored_small(lookup), "term").where(agree)
+              .selectExpr("doc_id AS place_doc", "pos - offset AS start", "phrase", "items").where(f"start >= -{SLACK}")
               .groupBy("place_doc").agg(F.collect_set(F.struct("start", "phrase", "items")).alias("places")))
     found = f"""
       transform(array({words_of('text')}), ws -> struct(
         cast(size(ws) AS bigint) AS n_words,
-        filter(places, p -> slice(ws, p.start + 1, size(p.phrase)) = p.phrase) AS exact,
-        filter(places, p -> 10 * size(filter(zip_with(slice(ws, p.start + 1, size(p.phrase)), p.phrase, (a, b) -> a <=> b), e -> e))
+        filter(places, p -> p.start >= 0 AND slice(ws, greatest(p.start, 0) + 1, size(p.phrase)) = p.phrase) AS exact,
+        filter(places, p -> 10 * size(filter(p.phrase, (w, i) -> array_contains(
+          slice(ws, greatest(p.start + i - {SLACK}, 0) + 1, greatest(p.start + i + {SLACK} + 1, 0) - greatest(p.start + i - {SLACK}, 0)), w)))
                             >= 8 * size(p.phrase)) AS near))[0]"""
     covered = """
       aggregate(array_sort(transform(exact, p -> struct(p.start AS s, p.start + size(p.phrase) AS e))),
