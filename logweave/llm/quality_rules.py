@@ -65,20 +65,21 @@ def text_measures(df: DataFrame, text_col: str = "text") -> DataFrame:
 def adaptive_limits(measured: DataFrame, lang_col: str = "lang", source_col: str = "source") -> DataFrame:
     """One limit per rule, language and source: upper quartile plus a multiple of the quartile range.
 
-    Sketches are built per language and source, stored, and merged for the language.
+    Sketches are built per language and source, stored, and merged for the language and then for everything.
     """
     sketches = [F.expr(f"kll_sketch_agg_double(cast({share} AS double))").alias(rule) for rule, (share, _) in RULES.items()]
     by_source = store(measured.groupBy(F.col(lang_col).alias("limit_lang"), F.col(source_col).alias("limit_source"))
                       .agg(F.count("*").alias("n"), *sketches), "quality-sketches")
-    by_lang = by_source.groupBy("limit_lang").agg(
-        *[F.expr(f"kll_merge_agg_double({rule})").alias(rule) for rule in RULES])
+    merged = [F.expr(f"kll_merge_agg_double({rule})").alias(rule) for rule in RULES]
+    by_lang = store(by_source.groupBy("limit_lang").agg(F.sum("n").alias("n"), *merged), "language-sketches")
+    overall = by_lang.agg(*merged)
 
     def limit(rule: str, least: float) -> str:
-        sketch = f"if(s.n >= {MIN_GROUP}, s.{rule}, l.{rule})"
+        sketch = f"if(s.n >= {MIN_GROUP}, s.{rule}, if(l.n >= {MIN_GROUP}, l.{rule}, o.{rule}))"
         low, high = (f"kll_sketch_get_quantile_double({sketch}, {q}D)" for q in (0.25, 0.75))
         return f"{high} + greatest({least}D, {FENCE}D * ({high} - {low})) AS {rule}_limit"
 
-    return (by_source.alias("s").join(by_lang.alias("l"), F.expr("s.limit_lang <=> l.limit_lang"))
+    return (by_source.alias("s").join(by_lang.alias("l"), F.expr("s.limit_lang <=> l.limit_lang")).crossJoin(F.broadcast(overall).alias("o"))
             .selectExpr("s.limit_lang", "s.limit_source", *[limit(rule, least) for rule, (_, least) in RULES.items()]))
 
 
