@@ -27,9 +27,9 @@ BUCKETS = 1 << 18
 SHARPNESS = 20.0  # log weights are multiplied by this before the Gumbel noise is added
 CHANCE = 5.0  # standard deviations within which counts agree
 LEAST_RATIO = 0.3  # n-grams are held against a document only when this much rarer among good ones
-COPY_KEYS = 6
+COPY_KEYS = 5
 _CACHED = 500_000
-_FACTORS = np.random.default_rng(0).integers(1 << 63, size=4 * COPY_KEYS, dtype="uint64") * np.uint64(2) + np.uint64(1)
+_FACTORS = np.random.default_rng(0).integers(1 << 63, size=6 * COPY_KEYS, dtype="uint64") * np.uint64(2) + np.uint64(1)
 
 
 def hashed_ngrams(texts, cache: dict[str, int]):
@@ -61,11 +61,11 @@ def _log_ratios(n_good: np.ndarray, n_all: np.ndarray, share: float) -> np.ndarr
 
 
 def copy_keys(ngrams: np.ndarray) -> np.ndarray:
-    """COPY_KEYS hashes of a text; two texts share each with the fourth power of their similarity."""
+    """COPY_KEYS hashes of a text; two texts share each with the sixth power of their similarity."""
     if not len(ngrams):
         return np.zeros(COPY_KEYS, "int64")
     distinct = np.unique(ngrams).astype("uint64")
-    least = np.array([_mixed(distinct * factor).min() for factor in _FACTORS]).reshape(COPY_KEYS, 4)
+    least = np.array([_mixed(distinct * factor).min() for factor in _FACTORS]).reshape(COPY_KEYS, 6)
     keys = np.arange(COPY_KEYS, dtype="uint64")
     for column in least.T:
         keys = _mixed(keys * np.uint64(0x9E3779B97F4A7C15) + column)
