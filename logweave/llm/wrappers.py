@@ -2,8 +2,8 @@
 
 The pages of a host come from a template. Their element trees are aligned by simple tree matching into one
 wrapper per host, which counts on how many pages each node occurs and whether its text stays the same.
-Nodes with constant text belong to the template; what varies is content, within the element that holds the
-article where the host has one. Elements whose name or class gives away their role (menus, adverts,
+Nodes with constant text belong to the template, inside an article element too; what varies is content. On
+hosts that mark their articles, text outside counts only where enough pages show that it varies. Elements whose name or class gives away their role (menus, adverts,
 comments) are never content.
 
 Every page takes part. A task merges its pages into small wrappers, which merge again by host in two steps,
@@ -159,8 +159,9 @@ def _pruned(wrapper: list) -> list:
 
 
 def template_rules(wrapper: list) -> dict:
-    """{"constant": paths of template nodes, "article": whether the host marks its articles}."""
-    constant, varying, articles = set(), set(), 0
+    """{"constant": paths of template nodes, "varying": paths whose text most pages have and change,
+    "article": whether the host marks its articles}."""
+    constant, varying, common, articles = set(), set(), set(), 0
 
     def visit(node, path):
         nonlocal articles
@@ -168,21 +169,25 @@ def template_rules(wrapper: list) -> dict:
         if node[0].split(".")[0] in ARTICLE:
             articles = max(articles, node[1])
         elif node[2]:
-            (constant if node[1] >= LEAST_PAGES and node[3] >= CONSTANT * node[1] and 2 * node[1] >= wrapper[1] else varying).add(here)
+            often = node[1] >= LEAST_PAGES and 2 * node[1] >= wrapper[1]
+            (constant if often and node[3] >= CONSTANT * node[1] else varying).add(here)
+            if often:
+                common.add(here)
         for child in node[4]:
             visit(child, here)
 
     visit(wrapper, "")
-    return {"constant": sorted(constant - varying), "article": 2 * articles >= wrapper[1]}
+    return {"constant": sorted(constant - varying), "varying": sorted(common & varying), "article": 2 * articles >= wrapper[1]}
 
 
 def main_text(page: str | None, rules: dict) -> str:
-    """Blocks of content in page order. Inside an article nothing counts as template, however common."""
+    """Blocks of content in page order."""
     blocks, block, path, hidden, skipped, articles = [], [], ["/"], [], 0, 0
-    constant, only_articles = set(rules["constant"]), rules["article"] and re.search(r"<(?:article|main)\b", page or "", re.I)
+    constant, varying = set(rules["constant"]), set(rules["varying"])
+    has_article = rules["article"] and re.search(r"<(?:article|main)\b", page or "", re.I)
     for event, value in walk(page or ""):
         if event == "text":
-            if not skipped and (articles or not (only_articles or path[-1] in constant)):
+            if not skipped and path[-1] not in constant and (articles or not has_article or path[-1] in varying):
                 block.append(value)
             continue
         if event == "open":
@@ -235,7 +240,7 @@ def induce(pages: DataFrame) -> DataFrame:
 def extract(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Add `text`, the main text of each page; NULL and empty pages have none. URLs without a host share one."""
     def texts(frames):
-        known = defaultdict(lambda: {"constant": [], "article": True})
+        known = defaultdict(lambda: {"constant": [], "varying": [], "article": True})
         for frame in frames:
             for rules in set(frame["rules"].dropna()) - known.keys():
                 known[rules] = json.loads(rules)

@@ -1,0 +1,17 @@
+"""Main text of pages that share a template."""
+
+from __future__ import annotations
+
+from logweave.llm.wrappers import main_text, merge, page_tree, template_rules
+
+
+def extracted(pages: list[str]) -> list[str]:
+    wrapper = page_tree(pages[0])
+    for page in pages[1:]:
+        wrapper = merge(wrapper, page_tree(page))
+    return [main_text(page, template_rules(wrapper)) for page in pages]
+
+
+def test_template_decides_inside_and_outside_the_article():
+    pages = [f"<body><h1>Title {i}</h1><h2>Our paper</h2><article><p>Story {i}</p><div>Read more with us</div></article></body>" for i in range(8)]
+    assert extracted(pages) == [f"Title {i} Story {i}" for i in range(8)]
