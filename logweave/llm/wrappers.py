@@ -32,11 +32,32 @@ ROLE = re.compile(r"(?:^|[-_ ])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cook
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(?P<raw>script|style|textarea|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|$)|"
                    r"<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|(?P<text>[^<]+|<)", re.S | re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+# Names that tell of a layout or head the text itself, though they hold a role word.
+NO_ROLE = re.compile(r"(?<![\w-])(?:(?:with|without|no|has)[-_][\w-]+|(?:entry|post|article|story|content)[-_]+(?:header|banner))(?![\w-])", re.I)
 MAX_NODES = 5000
 LEAST_PAGES = 5
 CONSTANT = 0.6
 
 
+def holds_article(page: str, tag: str, at: int) -> bool:
+    """Whether the element of this tag whose content starts at `at` has an article element in it."""
+    depth = 1
+    for found in re.compile(rf"<(?:(/?){re.escape(tag)}|(article|main))(?=[\s/>])", re.I).finditer(page, at):
+        if found[2]:
+            return True
+        depth += -1 if found[1] else 1
+        if not depth:
+            return False
+    return False
+
+
+def names_role(page: str, tag: str, names: str, at: int, in_article: bool) -> bool:
+    """Whether its names make an element something else than content. What holds or heads an article never is."""
+    if not names or tag in ARTICLE or tag in ("html", "body") or not (role := ROLE.search(NO_ROLE.sub("", names))):
+        return False
+    return not (in_article and role[0].strip("-_ ").lower() == "header") and not holds_article(page, tag, at)
+
+
 def walk(page: str):
     """(event, value) pairs: open with (signature, tag, excluded), close, text (decoded), break."""
     stack = []
@@ -59,7 +80,7 @@ def walk(page: str):
                     yield "close", stack.pop()
                 names = " ".join("".join(x) for x in NAMES.findall(token["attrs"])) if token["attrs"] else ""
                 in_article = any(t in ARTICLE for t in stack)
-                excluded = tag in NEVER or (tag == "header" and not in_article) or bool(names and tag not in ("html", "body") and ROLE.search(names))
+                excluded = tag in NEVER or (tag == "header" and not in_article) or names_role(page, tag, names, token.end(), in_article)
                 stack.append(tag)
                 yield "open", (f"{tag}.{re.sub('[0-9]+', '0', names)}" if names else tag, tag, excluded)
     while stack:

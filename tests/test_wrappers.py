@@ -15,3 +15,11 @@ def extracted(pages: list[str]) -> list[str]:
 def test_template_decides_inside_and_outside_the_article():
     pages = [f"<body><h1>Title {i}</h1><h2>Our paper</h2><article><p>Story {i}</p><div>Read more with us</div></article></body>" for i in range(8)]
     assert extracted(pages) == [f"Title {i} Story {i}" for i in range(8)]
+
+
+def test_role_words_do_not_hide_the_article():
+    pages = [f'<body><div class="ad">Buy {i}</div><div class="page sidebar"><article class="post with-sidebar"><div class="entry-header">Title {i}</div>'
+             f'<p>Story {i}</p><div class="related">Other {i}</div></article></div></body>' for i in range(8)]
+    assert extracted(pages) == [f"Title {i} Story {i}" for i in range(8)]
+    assert extracted([p.replace("article", "section") for p in [f'<article class="post no-sidebar"><p>Story {i}</p></article>' for i in range(8)]]) == [
+        f"Story {i}" for i in range(8)]
