@@ -23,6 +23,7 @@ from logweave.llm.common import broadcast_if_stored_small, read_documents, store
 LEAST_DOCUMENTS = 3
 TOP_TERMS = 200
 UNIT = 1_000_000_000
+COUNTED_AT_ONCE = 2000  # documents whose words a task holds as numbers
 CHUNK = 50_000  # distinct rows of counts compared in one task
 
 # ASCII letters in lower case, all other ASCII characters a space; the bytes of other characters stay.
@@ -33,14 +34,14 @@ def count_terms(docs: DataFrame) -> DataFrame:
     """(lang, source, term, n, docs): partial counts of docs (lang, source, text), to be summed."""
     def counted(batches):
         for batch in batches:
-            if batch.num_rows:
-                counts = _batch_counts(pa.Table.from_batches([batch]).sort_by([("lang", "ascending"), ("source", "ascending")]))
-                yield from pa.Table.from_batches([counts]).to_batches(max_chunksize=100_000)
+            docs = pa.Table.from_batches([batch]).sort_by([("lang", "ascending"), ("source", "ascending")]).combine_chunks()
+            for part in docs.to_batches(max_chunksize=COUNTED_AT_ONCE):
+                yield from pa.Table.from_batches([_batch_counts(part)]).to_batches(max_chunksize=100_000)
 
     return docs.select("lang", "source", "text").mapInArrow(counted, "lang string, source string, term string, n bigint, docs bigint")
 
 
-def _batch_counts(docs: pa.Table) -> pa.RecordBatch:
+def _batch_counts(docs: pa.RecordBatch) -> pa.RecordBatch:
     """The counts of documents that are sorted by language and source: all words are cut and numbered at once."""
     joined = "\n".join(docs["text"].to_pylist()).encode()
     letters = np.frombuffer(joined.translate(_LETTERS), "uint8")
@@ -57,7 +58,7 @@ def _batch_counts(docs: pa.Table) -> pa.RecordBatch:
     opens = np.flatnonzero(np.r_[True, (term[1:] != term[:-1]) | (group[doc[1:]] != group[doc[:-1]])][:len(term)])
     first = pa.array(doc[opens])
     return pa.RecordBatch.from_arrays(
-        [docs["lang"].combine_chunks().take(first), docs["source"].combine_chunks().take(first),
+        [docs["lang"].take(first), docs["source"].take(first),
          words.dictionary.take(pa.array(term[opens])).cast("string"), pa.array(np.add.reduceat(times, opens) if len(opens) else times),
          pa.array(np.diff(np.r_[opens, len(term)]))], ["lang", "source", "term", "n", "docs"])
 

@@ -87,7 +87,7 @@ def mine(rows: DataFrame, is_anchor: str, positives: int = POSITIVES, negatives:
     """(anchor_id, positive_id, rank, negative_id, positive_score, negative_score).
 
     rows has vec_id, embedding and label (a whole number); is_anchor is an SQL condition on them. Scores are
-    inner products of the components' whole numbers. Rows with a NULL in any of the three, or with a component
+    inner products of the components' whole numbers, exact as long as they fit in 64 bits. Rows with a NULL in any of the three, or with a component
     that is NULL or not finite, take no part. Rows that repeat an id count once, shorter vectors are filled up
     with zeros, and equal scores go by id. Anchors without positives, and positives without negatives in
     their window, have no row.
