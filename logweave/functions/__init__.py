@@ -11,6 +11,7 @@ from logweave.functions.files import (
 from logweave.functions.numbers import (
     decimal_double,
     double_or_default,
+    exact_sum,
     float_literal_double,
     int_or_default,
     is_valid_long,
@@ -39,7 +40,7 @@ from logweave.functions.weblog import (
 
 __all__ = [
     "CONTROL_AND_SPACE", "access_ts", "approx_distinct", "batch_file_valid", "batch_of_file", "date_parts",
-    "decimal_double", "decode_utf8", "double_or_default", "field", "float_literal_double",
+    "decimal_double", "decode_utf8", "double_or_default", "exact_sum", "field", "float_literal_double",
     "hire_year", "hour_of_file_name", "int_or_default", "ip_prefix", "is_valid_long",
     "jvm_split", "long_or_zero", "normalize_access_time", "plain_split", "strict_int",
     "strict_long", "to_double", "to_int", "to_long", "trim_ctl", "url_path", "url_without_query",

@@ -41,6 +41,16 @@ def long_or_zero(c) -> Column:
     return F.coalesce(strict_long(c), F.lit(0).cast("bigint"))
 
 
+def exact_sum(c) -> Column:
+    """Sum of 64-bit integers that may leave 64 bits on the way; NULL when the total itself does.
+
+    The upper and lower halves are summed apart, which stays within plain integer aggregation.
+    """
+    value = as_col(c)
+    upper, lower = F.sum(F.shiftright(value, 32)), F.sum(value.bitwiseAND(F.lit(0xFFFFFFFF)))
+    return (upper.cast("decimal(38,0)") * F.lit(1 << 32).cast("decimal(11,0)") + lower).try_cast("bigint")
+
+
 def is_valid_long(c) -> Column:
     """Whether the trimmed value is a 64-bit integer (never NULL)."""
     return strict_long(c).isNotNull()

@@ -135,30 +135,23 @@ SNAPSHOT_ORDER = ["_batch_no", "line_no", "batch"]
 
 
 def snapshot_candidates(scanned: DataFrame) -> DataFrame:
-    """Rows eligible for the current snapshot, with the ordering key of their version."""
-    return scanned.filter(F.col("emp_no").isNotNull()).withColumn(
-        "_batch_no", F.col("batch").cast("decimal(38,0)")
-    )
-
+    """Rows eligible for the current snapshot, with the ordering key of their version.
 
-def merge_into_snapshot(snapshot: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Keep, per emp_no, the version from the largest batch number, then the largest line_no.
-
-    Both inputs carry the snapshot columns plus `_batch_no` and `line_no`. This is one
-    aggregation with a partial (map-side) step, so a frequently re-sent employee never gathers
-    its versions in one place.
+    Batch numbers may have any length, so they are compared by length, then by digits.
     """
-    both = snapshot.select("emp_no", *_VERSION_COLS).unionByName(
-        new_rows.select("emp_no", *_VERSION_COLS)
-    )
-    return _latest_versions(both)
+    number = F.regexp_replace("batch", "^0+", "")
+    return scanned.filter(F.col("emp_no").isNotNull()).withColumn("_batch_no", F.struct(F.length(number).alias("digits"), number.alias("number")))
 
 
 _VERSION_COLS = ["batch", "ename", "job", "mgr", "hiredate", "sal", "comm", "deptno",
                  "_batch_no", "line_no"]
 
 
-def _latest_versions(versions: DataFrame) -> DataFrame:
+def latest_versions(versions: DataFrame) -> DataFrame:
+    """Per emp_no, the version from the largest batch number, then the largest line_no.
+
+    One aggregation with a partial step, so a frequently re-sent employee never gathers its versions in one place.
+    """
     latest = versions.groupBy("emp_no").agg(
         F.max_by(F.struct(*_VERSION_COLS), F.struct(*[F.col(c) for c in SNAPSHOT_ORDER])).alias("v")
     )
@@ -167,7 +160,7 @@ def _latest_versions(versions: DataFrame) -> DataFrame:
 
 def current_snapshot(scanned: DataFrame) -> DataFrame:
     """The snapshot built from scratch out of every loaded version (needs batch and line_no)."""
-    return _latest_versions(snapshot_candidates(scanned))
+    return latest_versions(snapshot_candidates(scanned))
 
 
 def change_history(scanned: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.functions import (
+    exact_sum,
     ip_prefix,
     long_or_zero,
     trim_ctl,
@@ -103,7 +104,7 @@ def drop_blocked(df: DataFrame, blocklist: DataFrame, domain_col: str = "domain"
 def traffic_totals(parsed: DataFrame, keys: list[str]) -> DataFrame:
     """rows and integer traffic per key over a parsed log (partial aggregation before the shuffle)."""
     return parsed.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("traffic_long").alias("total_traffic")
+        F.count(F.lit(1)).alias("rows"), exact_sum("traffic_long").alias("total_traffic")
     )
 
 

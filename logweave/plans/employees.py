@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.functions import batch_file_valid, batch_of_file, date_parts, field, plain_split
+from logweave.functions import batch_file_valid, batch_of_file, date_parts, field, plain_split, to_double, to_int
 from logweave.operators.employees import (
     EMP_FIELDS,
     EMP_SCHEMA,
@@ -18,6 +18,7 @@ from logweave.operators.employees import (
     change_history,
     current_snapshot,
     permissive_scan,
+    snapshot_candidates,
     split_rejects,
     strict_parse,
     with_batch,
@@ -36,6 +37,7 @@ from logweave.sinks.partitioned import (
     write_lines_by_key,
     write_tsv_partitioned,
 )
+from logweave.sinks.snapshots import merge_snapshot, store_snapshot
 from logweave.sources.tables import read_table
 from logweave.sources.text import read_lines
 
@@ -290,10 +292,9 @@ def load_employee_file(spark: SparkSession, path: str, root: str) -> tuple[str,
     return dataset, batch
 
 
-def read_employee_batches(spark: SparkSession, root: str) -> DataFrame | None:
+def read_employee_batches(spark: SparkSession, root: str) -> DataFrame:
     """Everything a batch root holds: dataset, batch, y and the eight fields."""
-    stored = read_batches(spark, root, EMP_SCHEMA)
-    return None if stored is None else stored.select("dataset", "batch", "y", *EMP_FIELDS)
+    return read_batches(spark, root, EMP_SCHEMA).select("dataset", "batch", "y", *EMP_FIELDS)
 
 
 def emp_rerun_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -346,6 +347,42 @@ FROM (
 """
 
 
+def emp_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the latest batch into the stored snapshot of all earlier ones, without moving the stored rows."""
+    versions = snapshot_candidates(_emp_versions(spark, data_dir))
+    latest = versions.agg(F.max("_batch_no")).first()[0]
+    is_new = F.lit(False) if latest is None else F.col("_batch_no.number") == latest["number"]
+    snapshot = store_snapshot(merge_snapshot(None, versions.filter(~is_new)))
+    merged = store_snapshot(merge_snapshot(spark.table(snapshot), versions.filter(is_new)))
+    return spark.table(merged).select("emp_no", "batch", "ename", "job", "mgr", "hiredate", "sal", "comm", "deptno")
+
+
+EMP_SNAPSHOT_MERGE_SQL = EMP_CURRENT_SNAPSHOT_SQL
+
+
+def emp_cost_by_dept(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and yearly cost per department as written, with numbers read leniently.
+
+    Blank numbers are 0 and so is junk, in the department too, so every non-empty line counts somewhere.
+    """
+    parts = plain_split("line", "\t")
+    lines = _lines(spark, data_dir).filter(F.length("line") > 0)
+    return lines.groupBy(to_int(field(parts, 8)).alias("deptno")).agg(
+        F.count("*").alias("lines"), F.sum(12 * to_double(field(parts, 6)) + to_double(field(parts, 7))).alias("cost"))
+
+
+def _lenient_sql(position: int, kind: str, shape: str) -> str:
+    text = _CTL_TRIM.format(f"string_split(line, {_TAB})[{position}]")
+    return f"coalesce(CASE WHEN regexp_full_match({text}, {shape}) THEN TRY_CAST({text} AS {kind}) END, 0)"
+
+
+EMP_COST_BY_DEPT_SQL = f"""
+SELECT CAST({_lenient_sql(8, 'INTEGER', "'[+-]?[0-9]+'")} AS INTEGER) AS deptno, count(*) AS lines,
+       sum(12 * {_lenient_sql(6, 'DOUBLE', _DEC)} + {_lenient_sql(7, 'DOUBLE', _DEC)}) AS cost
+FROM emp_lines WHERE length(line) > 0 GROUP BY 1
+"""
+
+
 def emp_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full history of every employee record across the loaded batches."""
     return change_history(_emp_versions(spark, data_dir))

@@ -11,6 +11,7 @@ from logweave.operators.offsets import (
     partition_bounds,
     resume_positions as resume_points,
 )
+from logweave.session import stored
 from logweave.sources.tables import read_table
 
 
@@ -55,11 +56,14 @@ LEFT JOIN {PARTITION_BOUNDS_SQL} b USING (topic, partition)
 
 def commit_offsets(spark: SparkSession, data_dir: str, group: str = "wordcount-sink",
                    mode: str = "upsert") -> DataFrame:
-    """The current ledger after saving one group's end offsets for every partition with records."""
+    """The current ledger after saving one group's end offsets for every partition with records.
+
+    The new ledger is stored in a folder of its own and returned from there.
+    """
     ends = partition_bounds(_messages(spark, data_dir)).select(
         "topic", "partition", F.col("end_offset").alias("until_offset")
     )
-    return commit_to_ledger(_ledger(spark, data_dir), ends, group, mode)
+    return stored(commit_to_ledger(_ledger(spark, data_dir), ends, group, mode), "offset-ledger")
 
 
 COMMIT_OFFSETS_SQL = f"""

@@ -7,7 +7,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logweave.functions import access_ts, trim_ctl
+from logweave.functions import access_ts, exact_sum, trim_ctl
 from logweave.operators.weblog import flag_blocked
 from logweave.plans.weblog_reports import (
     ACCESS_LOG_DAILY_INGEST_SQL,
@@ -69,7 +69,7 @@ def blocked_traffic_share_by_day(spark: SparkSession, data_dir: str) -> DataFram
     """
     sites = traffic_by_domain_day(spark, data_dir)
     days = sites.groupBy(F.col("day").alias("of_day")).agg(
-        F.sum("rows").alias("day_rows"), F.sum("total_traffic").alias("day_traffic")
+        F.sum("rows").alias("day_rows"), exact_sum("total_traffic").alias("day_traffic")
     )
     blocked = flag_blocked(sites, read_table(spark, data_dir, "blocklist")).filter("blocked")
     return blocked.join(days, F.col("day").eqNullSafe(F.col("of_day"))).select(
@@ -103,7 +103,7 @@ def weekly_traffic(spark: SparkSession, root: str, first_week: datetime.date | N
     if last_week is not None:
         rows = rows.filter(F.col("day") < F.lit(last_week + datetime.timedelta(days=7)))
     return rows.groupBy("domain", F.trunc("day", "week").alias("week_start")).agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("traffic").alias("total_traffic")
+        F.count(F.lit(1)).alias("rows"), exact_sum("traffic").alias("total_traffic")
     )
 
 

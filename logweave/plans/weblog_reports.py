@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from logweave.functions import (
     access_ts,
     approx_distinct,
+    exact_sum,
     float_literal_double,
     hour_of_file_name,
     is_valid_long,
@@ -114,7 +115,7 @@ def _ip_prefix_sql(c: str) -> str:
 def site_traffic(log: DataFrame) -> DataFrame:
     """Total integer traffic per trimmed site, largest first, site ascending on ties."""
     totals = log.groupBy(trim_ctl("domain").alias("domain")).agg(
-        F.sum(long_or_zero("traffic")).alias("total_traffic")
+        exact_sum(long_or_zero("traffic")).alias("total_traffic")
     )
     return order_by_metric(totals, "total_traffic", ["domain"])
 
@@ -280,8 +281,8 @@ def log_quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.when(F.col("day").isNull(), F.col("n")).otherwise(0)).cast("bigint").alias("bad_time"),
         F.sum(F.when(late, F.col("n")).otherwise(0)).cast("bigint").alias("late_rows"),
     )
-    distinct_rows = log.distinct().groupBy("file_name").agg(F.count(F.lit(1)).alias("_distinct"))
-    return checks.join(distinct_rows, "file_name").select(
+    distinct_rows = log.distinct().groupBy(F.col("file_name").alias("_file")).agg(F.count(F.lit(1)).alias("_distinct"))
+    return checks.join(distinct_rows, F.col("file_name").eqNullSafe(F.col("_file"))).select(
         "file_name", "rows", "short_rows", "junk_traffic", "bad_time", "late_rows",
         (F.col("rows") - F.col("_distinct")).alias("repeated_rows"),
     )
@@ -336,7 +337,7 @@ def unblocked_traffic_by_domain(spark: SparkSession, data_dir: str) -> DataFrame
     log = _log(spark, data_dir).select("domain", "traffic")
     kept = drop_blocked(log, read_table(spark, data_dir, "blocklist"))
     return kept.groupBy(trim_ctl("domain").alias("domain")).agg(
-        F.sum(long_or_zero("traffic")).alias("total_traffic")
+        exact_sum(long_or_zero("traffic")).alias("total_traffic")
     )
 
 
@@ -520,7 +521,7 @@ def traffic_by_domain_day(spark: SparkSession, data_dir: str) -> DataFrame:
     log = _log(spark, data_dir)
     return log.groupBy(
         trim_ctl("domain").alias("domain"), F.to_date(access_ts("access_time")).alias("day")
-    ).agg(F.count(F.lit(1)).alias("rows"), F.sum(long_or_zero("traffic")).alias("total_traffic"))
+    ).agg(F.count(F.lit(1)).alias("rows"), exact_sum(long_or_zero("traffic")).alias("total_traffic"))
 
 
 TRAFFIC_BY_DOMAIN_DAY_SQL = f"""

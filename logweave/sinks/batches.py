@@ -69,7 +69,7 @@ def replace_batches(spark: SparkSession, rows: DataFrame, root: str,
 
 
 def read_batches(spark: SparkSession, root: str, data_schema: StructType,
-                 by: str = "y") -> DataFrame | None:
+                 by: str = "y") -> DataFrame:
     """Every stored batch of every dataset under root, with dataset, batch and the key as text."""
     fs = ClusterFs(spark)
     root = root.rstrip("/")
@@ -85,7 +85,7 @@ def read_batches(spark: SparkSession, root: str, data_schema: StructType,
         )
         frames.append(df)
     if not frames:
-        return None
+        return spark.createDataFrame([], schema.add("dataset", StringType()))
     out = frames[0]
     for df in frames[1:]:
         out = out.unionByName(df)

@@ -28,6 +28,11 @@ from logweave.sinks.fs import ClusterFs
 MANIFEST_SCHEMA = "file_name string, day date"
 
 
+def _of_files(rows: DataFrame, files: DataFrame, how: str) -> DataFrame:
+    """rows whose file_name is among `files` (left_semi) or not (left_anti); NULL is a name like any other."""
+    return rows.join(files.withColumnRenamed("file_name", "_loaded"), F.col("file_name").eqNullSafe(F.col("_loaded")), how)
+
+
 def _swap(fs: ClusterFs, staged: str, target: str, superseded: str) -> None:
     if fs.exists(target):
         fs.mkdirs(superseded.rsplit("/", 1)[0])
@@ -70,29 +75,26 @@ def load_files_by_day(spark: SparkSession, good: DataFrame, bad: DataFrame, root
     if has_manifest:
         old_days = {
             r[0] for r in
-            manifest.join(files, "file_name", "left_semi").select("day").distinct().collect()
+            _of_files(manifest, files, "left_semi").select("day").distinct().collect()
         }
 
     if has_good:
         new_days = {r[0] for r in good.select("day").distinct().collect()}
         touched = sorted(d for d in new_days | old_days if d is not None)
-        kept = (
-            spark.read.schema(good_schema).parquet(good_path)
-            .filter(F.col("day").isin(touched))
-            .join(files, "file_name", "left_anti")
-        )
+        stored = spark.read.schema(good_schema).parquet(good_path).filter(F.col("day").isin(touched))
+        kept = _of_files(stored, files, "left_anti")
         staged_good = kept.unionByName(good)
     else:
         staged_good = good
     staged_good.hint("rebalance", "day").write.partitionBy("day").parquet(f"{staging}/good")
 
-    kept_bad = (spark.read.schema(bad_schema).parquet(q_path).join(files, "file_name", "left_anti")
+    kept_bad = (_of_files(spark.read.schema(bad_schema).parquet(q_path), files, "left_anti")
                 if has_bad else spark.createDataFrame([], bad_schema))
     kept_bad.unionByName(bad).write.parquet(f"{staging}/quarantine")
 
     new_manifest = good.select("file_name", "day").distinct()
     if has_manifest:
-        new_manifest = manifest.join(files, "file_name", "left_anti").unionByName(new_manifest)
+        new_manifest = _of_files(manifest, files, "left_anti").unionByName(new_manifest)
     new_manifest.coalesce(1).write.parquet(f"{staging}/_manifest")
 
     # Days to swap: those written now (listed, no query) and those that only lose rows.

@@ -11,7 +11,6 @@ from logweave.functions import strict_long, trim_ctl
 from logweave.operators import messages as msg
 from logweave.operators.employees import (
     current_snapshot,
-    merge_into_snapshot,
     permissive_scan,
     snapshot_candidates,
     with_batch,
@@ -20,7 +19,8 @@ import os
 
 import pytest
 
-from logweave.plans import analytics, streams, weblog_reports as reports
+from logweave.plans import analytics, employees, streams, weblog_reports as reports
+from logweave.sinks.snapshots import merge_snapshot, store_snapshot
 from tests.conftest import DATA_ROOT, data_dir
 
 FOLDER = data_dir("0.01")
@@ -106,5 +106,53 @@ def test_snapshot_merge_equals_snapshot_of_all_batches(spark):
     snapshot = snapshot_candidates(versions.filter(F.col("batch") == batches[0]))
     snapshot = current_snapshot(versions.filter(F.col("batch") == batches[0]))
     for b in batches[1:]:
-        snapshot = merge_into_snapshot(snapshot, snapshot_candidates(versions.filter(F.col("batch") == b)))
+        snapshot = merge_snapshot(snapshot, snapshot_candidates(versions.filter(F.col("batch") == b)))
     assert rows(snapshot) == rows(current_snapshot(versions))
+
+
+def test_merge_leaves_the_stored_snapshot_in_place(spark):
+    """Only the new rows are moved: every exchange of the plan lies on their side of the join."""
+    lines = spark.read.parquet(f"{FOLDER}/emp_lines.parquet")
+    versions = snapshot_candidates(permissive_scan(with_batch(lines), keep=("batch", "line_no")))
+    table = store_snapshot(merge_snapshot(None, versions))
+    plan = merge_snapshot(spark.table(table), versions)._jdf.queryExecution().executedPlan().toString()
+    stored_side = plan[plan.index("SortMergeJoin"):plan.index(table)]
+    assert "Exchange" not in stored_side and "Exchange" in plan
+
+
+def test_batch_numbers_of_any_length(spark):
+    rows = [("emp-9.txt", 1, "7\told\tx"), (f"emp-{'1' * 40}.txt", 1, "7\tnew\tx"), (f"emp-{'9' * 39}.txt", 1, "7\tmid\tx")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    assert [r.ename for r in current_snapshot(permissive_scan(with_batch(lines), keep=("batch", "line_no"))).collect()] == ["new"]
+
+
+def test_tables_without_valid_batch_files(spark, tmp_dir):
+    spark.createDataFrame([("emp.txt", 1, "7\ta")], "file_name string, line_no bigint, line string").write.parquet(f"{tmp_dir}/emp_lines.parquet")
+    assert employees.emp_rerun_load(spark, tmp_dir).count() == 0
+    assert employees.emp_batch_year_inventory(spark, tmp_dir).count() == 0
+    assert employees.emp_snapshot_merge(spark, tmp_dir).count() == 0
+
+
+def test_traffic_sums_that_leave_64_bits_on_the_way(spark, tmp_dir):
+    log = [("a.test", str(2 ** 63 - 1)), ("a.test", "5"), ("a.test", "-10"), ("b.test", str(-2 ** 63)), ("b.test", "-1"), ("c.test", "7")]
+    spark.createDataFrame([(*r, None, None, None, None) for r in log], "domain string, traffic string, url string, ip string, access_time string, "
+                          "file_name string").write.parquet(f"{tmp_dir}/access_log.parquet")
+    got = {r.domain: r.total_traffic for r in reports.traffic_by_domain(spark, tmp_dir).collect()}
+    assert got == {"a.test": 2 ** 63 - 6, "b.test": None, "c.test": 7}
+    assert [r.rows for r in reports.log_quality_by_file(spark, tmp_dir).collect()] == [6]
+
+
+def test_rows_without_a_file_name_load_once(spark, tmp_dir):
+    log = spark.createDataFrame([("a.test", "5", "u", "10.1.1.1", "[2026-03-01 00:00:00]", None), ("", "5", "u", "i", "t", None)],
+                                "domain string, traffic string, url string, ip string, access_time string, file_name string")
+    prefixes = spark.createDataFrame([], "entry_no bigint, prefix string, province string")
+    for _ in range(2):
+        reports.ingest_access_log(log, prefixes, f"{tmp_dir}/log")
+        assert spark.read.parquet(f"{tmp_dir}/log/good").count() == spark.read.parquet(f"{tmp_dir}/log/quarantine").count() == 1
+
+
+def test_long_words_are_stored_whole(spark, tmp_dir):
+    word = "w" * 40_000
+    spark.sql(f"SELECT 'words' AS topic, 0 AS partition, 0L AS offset, cast(NULL AS binary) AS key, cast('{word},b' AS binary) AS value, "
+              "timestamp_ntz'2026-03-01 00:00:00' AS ts").write.parquet(f"{tmp_dir}/messages.parquet")
+    assert {r.word for r in streams.stream_word_count_to_table(spark, tmp_dir).collect()} == {word, "b"}
