@@ -14,11 +14,11 @@ from itertools import combinations, pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.llm.common import broadcast_if_stored_small, read_documents, store
+from logweave.llm.word_numbers import number_words
 
 LEAST_DOCUMENTS = 3
 TOP_TERMS = 200
@@ -43,23 +43,16 @@ def count_terms(docs: DataFrame) -> DataFrame:
 
 def _batch_counts(docs: pa.RecordBatch) -> pa.RecordBatch:
     """The counts of documents that are sorted by language and source: all words are cut and numbered at once."""
-    joined = "\n".join(docs["text"].to_pylist()).encode()
-    letters = np.frombuffer(joined.translate(_LETTERS), "uint8")
-    inside = np.r_[False, letters != 32, False]
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    starts, ends = edges[::2], edges[1::2]
-    offsets = np.r_[0, np.cumsum(ends - starts)].astype("int64")
-    words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(letters[inside[1:-1]])).dictionary_encode()
-    sizes = np.array(pc.binary_length(docs["text"]))
-    doc = np.searchsorted(np.cumsum(sizes + 1), starts, "right")
-    found, times = np.unique(words.indices.to_numpy().astype("int64") * len(sizes) + doc, return_counts=True)
-    term, doc = found // len(sizes), found % len(sizes)
+    size = docs.num_rows
+    words, numbers, doc = number_words(docs["text"].to_pylist(), _LETTERS)
+    found, times = np.unique(numbers.astype("int64") * size + doc, return_counts=True)
+    term, doc = found // size, found % size
     group = np.cumsum(np.r_[0, [a != b for a, b in pairwise(zip(docs["lang"].to_pylist(), docs["source"].to_pylist()))]])
     opens = np.flatnonzero(np.r_[True, (term[1:] != term[:-1]) | (group[doc[1:]] != group[doc[:-1]])][:len(term)])
     first = pa.array(doc[opens])
     return pa.RecordBatch.from_arrays(
         [docs["lang"].take(first), docs["source"].take(first),
-         words.dictionary.take(pa.array(term[opens])).cast("string"), pa.array(np.add.reduceat(times, opens) if len(opens) else times),
+         words.take(pa.array(term[opens])).cast("large_string").cast("string"), pa.array(np.add.reduceat(times, opens) if len(opens) else times),
          pa.array(np.diff(np.r_[opens, len(term)]))], ["lang", "source", "term", "n", "docs"])
 
 

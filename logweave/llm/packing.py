@@ -9,10 +9,10 @@ sequences hold which lengths; pieces take their places by rank within their leng
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import Counter
 from functools import lru_cache
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -20,12 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.llm.common import read_documents, store
+from logweave.llm.word_numbers import number_words
 
 CAPACITY = 4096
 UNIT = 16  # lengths are rounded up to this many tokens in the linear program
 END_ID = 2
 RANK_BUCKETS = 1024
-CACHED_WORDS = 1_000_000  # about 200 MB in each Python process
+ENCODED_AT_ONCE = 2500  # documents whose words a task holds as numbers
+CACHED_WORDS = 1_500_000  # about 300 MB in each Python process
 
 PIECES = "doc_id {id_type}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
 
@@ -33,38 +35,57 @@ PIECES = "doc_id {id_type}, start bigint, length bigint, ids_crc32 bigint, doc_t
 class WordEncoder:
     """Token ids of words as little-endian bytes, remembered up to a fixed number.
 
-    New words go to the tokenizer in one text, set apart by a mark that has a token of its own. Where that
-    token turns up among the words as well, each of them is encoded alone.
+    Most tokenizers cut words into runs of letters, single digits and runs of other characters, in lower case.
+    Where this one does, Western words are put together from their parts, which are far fewer than the words.
     """
 
-    MARK = "\x01"
+    PARTS = re.compile("[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
+    SPECIAL = re.compile("[^!-~À-ÖØ-öø-ÿ]|['<]")  # other letters, contractions and special tokens go whole
+    PROBES = ["River", "stone,", "a1b22", "(x)!?", "UPPER...", "*-*", "x_y", "$5.00", "zzzqqx", "Éclair", "größe;", "ÑÖ-ü"]
 
     def __init__(self, tokenizer_path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # every core has a task of its own
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known = Tokenizer.from_file(tokenizer_path), {}
-        mark = self._encode([self.MARK])[0]
-        self.mark = mark if len(mark) == 1 else mark[:0]
+        self.tokenizer, self.known, self.parts = Tokenizer.from_file(tokenizer_path), {}, {}
+        self.by_parts = self._from_parts(self.PROBES) == self._whole(self.PROBES)
 
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _whole(self, words: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _from_parts(self, words: list[str]) -> list[bytes]:
+        cut = [self.PARTS.findall(word.lower()) for word in words]
+        new = set().union(*cut) - self.parts.keys()
+        tokenize = self.tokenizer.model.tokenize
+        self.parts.update((part, np.array([t.id for t in tokenize(part)], "<u4").tobytes()) for part in new if part.isascii())
+        other = [part for part in new if not part.isascii()]
+        self.parts.update(zip(other, self._whole(other)))
+        return [b"".join([self.parts[part] for part in found]) for found in cut]
 
     def learn(self, words: set[bytes]) -> None:
         """Make sure that `known` has all these words."""
         new = list(words - self.known.keys())
-        if len(self.known) + len(new) > CACHED_WORDS:
+        if len(self.known) + len(self.parts) + len(new) > CACHED_WORDS:
             self.known.clear()
+            self.parts.clear()
             new = list(words)
-        for at in range(0, len(new), 1000):
-            group = [word.decode() for word in new[at:at + 1000]]
-            ids = self._encode([f" {self.MARK} ".join(group)])[0]
-            ends = np.flatnonzero(np.isin(ids, self.mark))
-            if len(ends) == len(group) - 1:
-                raw = ids.tobytes()
-                encoded = [raw[a:b] for a, b in zip([0, *(4 * ends + 4).tolist()], [*(4 * ends).tolist(), len(raw)])]
-            else:
-                encoded = [ids.tobytes() for ids in self._encode(group)]
-            self.known.update(zip(new[at:at + 1000], encoded))
+        texts = [word.decode() for word in new]
+        whole = [not self.by_parts or self.SPECIAL.search(text) is not None for text in texts]
+        for encode, chosen in ((self._whole, True), (self._from_parts, False)):
+            self.known.update(zip([w for w, c in zip(new, whole) if c == chosen], encode([t for t, c in zip(texts, whole) if c == chosen])))
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text. Distinct words are encoded, and all words gather theirs at once."""
+        distinct, numbers, doc = number_words(texts)
+        distinct = distinct.to_pylist()
+        self.learn(set(distinct))
+        known = [self.known[word] for word in distinct]
+        ids, sizes = np.frombuffer(b"".join(known), "<u4"), np.fromiter(map(len, known), "int64", len(known)) // 4
+        starts, lengths = (np.cumsum(sizes) - sizes)[numbers], sizes[numbers]
+        ends = np.cumsum(lengths)
+        gathered = ids[np.repeat(starts - (ends - lengths), lengths) + np.arange(lengths.sum())]
+        last_words = np.searchsorted(doc, np.arange(1, len(texts)))
+        return np.split(gathered, np.r_[0, ends][last_words])
 
 
 @lru_cache(maxsize=1)
@@ -81,22 +102,16 @@ def tokenize(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_
     NULL texts are empty and give the end token alone.
     """
     def pieces(batches):
-        encoder, end = word_encoder(tokenizer_path), np.uint32(end_id).tobytes()
-
-        def encoded(texts):
-            """The ids of each text; the new words of many texts are encoded together."""
-            while group := [text.encode().split() if isinstance(text, str) else [] for text in islice(texts, 100)]:
-                encoder.learn(set().union(*group))
-                for words in group:
-                    yield b"".join(map(encoder.known.__getitem__, words)) + end
-
+        encoder, end = word_encoder(tokenizer_path), np.array([end_id], "<u4")
         for batch in batches:
-            out = []
-            for doc_id, ids in zip(batch[id_col], encoded(iter(batch[text_col]))):
-                for at in range(0, len(ids), 4 * capacity):
-                    piece = ids[at:at + 4 * capacity]
-                    out.append((doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4,
-                                *([np.frombuffer(piece, "<u4").astype("int32")] if keep_ids else [])))
+            out, texts = [], [text if isinstance(text, str) else "" for text in batch[text_col]]
+            for first in range(0, len(texts), ENCODED_AT_ONCE):
+                encoded = encoder.encode(texts[first:first + ENCODED_AT_ONCE])
+                for doc_id, ids in zip(batch[id_col].iloc[first:], encoded):
+                    ids = np.concatenate([ids, end])
+                    for at in range(0, len(ids), capacity):
+                        piece = ids[at:at + capacity]
+                        out.append((doc_id, at, len(piece), zlib.crc32(piece), len(ids), *([piece.astype("int32")] if keep_ids else [])))
             columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", *["ids"] * keep_ids]
             frame = pd.DataFrame(out, columns=columns)
             frame["doc_id"] = frame["doc_id"].astype(batch[id_col].dtype)
