@@ -15,7 +15,7 @@ from __future__ import annotations
 import html as entities
 import json
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -30,19 +30,29 @@ ARTICLE = {"article", "main"}
 ROLE = re.compile(r"(?:^|[-_ ])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|menu|nav\w*|breadcrumbs?|sidebar|"
                   r"widget|footer|header|masthead|comments?|disqus|repl(?:y|ies)|share|sharing|social|related|newsletter|subscribe|popup|modal)(?=$|[-_ ])", re.I)
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(?P<raw>script|style|textarea|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|$)|"
-                   r"<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|(?P<text>[^<]+|<)", re.S | re.I)
+                   r"<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attrs>(?:=\s*+\"[^\"]*+\"|=\s*+'[^']*+'|[^>])*+)(?:>|$)|<[!?][^>]*>|(?P<text>[^<]+|<)", re.S | re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 # Names that tell of a layout or head the text itself, though they hold a role word.
 NO_ROLE = re.compile(r"(?<![\w-])(?:(?:with|without|no|has)[-_][\w-]+|(?:entry|post|article|story|content)[-_]+(?:header|banner))(?![\w-])", re.I)
+# Start tags that end an open element without its own end tag: which elements, and where the search for them stops.
+_BLOCKS = set("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header main nav ol p pre section table ul".split())
+ENDS = {
+    **dict.fromkeys(_BLOCKS, ({"p"}, _BLOCKS - {"p"} | {"li", "dd", "td", "th", "button"})),
+    "li": ({"li"}, {"ul", "ol", "menu"}), "option": ({"option"}, {"select", "datalist"}),
+    **dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, {"dl"})),
+    **dict.fromkeys(("td", "th"), ({"td", "th"}, {"tr", "table"})),
+    "tr": ({"tr"}, {"table"}), **dict.fromkeys(("tbody", "thead", "tfoot"), ({"tbody", "thead", "tfoot"}, {"table"})),
+}
+MAX_DEPTH = 150  # text of elements nested deeper belongs to their ancestor at this depth
 MAX_NODES = 5000
 LEAST_PAGES = 5
 CONSTANT = 0.6
 
 
 def holds_article(page: str, tag: str, at: int) -> bool:
-    """Whether the element of this tag whose content starts at `at` has an article element in it."""
+    """Whether the element of this tag whose content starts at `at` has an article element or the page's title in it."""
     depth = 1
-    for found in re.compile(rf"<(?:(/?){re.escape(tag)}|(article|main))(?=[\s/>])", re.I).finditer(page, at):
+    for found in re.compile(rf"<(?:(/?){re.escape(tag)}|(article|main|h1))(?=[\s/>])", re.I).finditer(page, at):
         if found[2]:
             return True
         depth += -1 if found[1] else 1
@@ -59,8 +69,12 @@ def names_role(page: str, tag: str, names: str, at: int, in_article: bool) -> bo
 
 
 def walk(page: str):
-    """(event, value) pairs: open with (signature, tag, excluded), close, text (decoded), break."""
-    stack = []
+    """(event, value) pairs: open with (signature, tag, excluded), close, text (decoded), break.
+
+    Elements end where HTML lets them end: a list item at the next one, a paragraph at the next block. A quote
+    opens a value only after an equals sign, and a tag cut off by the end of the page is none.
+    """
+    stack, held = [], Counter()
     for token in TOKEN.finditer(page):
         if token["text"] is not None:
             yield "text", entities.unescape(token["text"])
@@ -70,18 +84,23 @@ def walk(page: str):
                 if tag in ("br", "hr"):
                     yield "break", None
             elif token["end"]:
-                if tag in stack:
-                    while stack:
-                        yield "close", stack[-1]
-                        if stack.pop() == tag:
-                            break
+                while held[tag]:
+                    held[stack[-1]] -= 1
+                    yield "close", stack[-1]
+                    if stack.pop() == tag:
+                        break
             else:
-                if tag == "p" and stack and stack[-1] == "p":
-                    yield "close", stack.pop()
+                ended, beyond = ENDS.get(tag, ((), ()))
+                if any(held[t] for t in ended):
+                    above = next((n for n, t in enumerate(reversed(stack), 1) if t in ended or t in beyond), 0)
+                    for _ in range(above if above and stack[-above] in ended else 0):
+                        held[stack[-1]] -= 1
+                        yield "close", stack.pop()
                 names = " ".join("".join(x) for x in NAMES.findall(token["attrs"])) if token["attrs"] else ""
-                in_article = any(t in ARTICLE for t in stack)
-                excluded = tag in NEVER or (tag == "header" and not in_article) or names_role(page, tag, names, token.end(), in_article)
+                in_article = any(held[t] for t in ARTICLE)
+                excluded = (tag in NEVER and not (tag == "form" and holds_article(page, tag, token.end()))) or (tag == "header" and not in_article) or names_role(page, tag, names, token.end(), in_article)
                 stack.append(tag)
+                held[tag] += 1
                 yield "open", (f"{tag}.{re.sub('[0-9]+', '0', names)}" if names else tag, tag, excluded)
     while stack:
         yield "close", stack.pop()
@@ -97,7 +116,7 @@ def page_tree(page: str) -> list:
     for event, value in walk(page):
         if event == "open":
             signature, tag, excluded = value
-            hidden.append(tag in INLINE or bool(skipped) or excluded)
+            hidden.append(tag in INLINE or bool(skipped) or excluded or len(path) > MAX_DEPTH)
             skipped += bool(skipped) or excluded
             if not hidden[-1]:
                 siblings = path[-1][4]
@@ -203,12 +222,12 @@ def template_rules(wrapper: list) -> dict:
 
 def main_text(page: str | None, rules: dict) -> str:
     """Blocks of content in page order."""
-    blocks, block, path, hidden, skipped, articles = [], [], ["/"], [], 0, 0
+    blocks, block, path, hidden, skipped, articles = [], [], [(0, "/")], [], 0, 0
     constant, varying = set(rules["constant"]), set(rules["varying"])
     has_article = rules["article"] and re.search(r"<(?:article|main)\b", page or "", re.I)
     for event, value in walk(page or ""):
         if event == "text":
-            if not skipped and path[-1] not in constant and (articles or not has_article or path[-1] in varying):
+            if not skipped and path[-1][1] not in constant and (articles or not has_article or path[-1][1] in varying):
                 block.append(value)
             continue
         if event == "open":
@@ -216,7 +235,8 @@ def main_text(page: str | None, rules: dict) -> str:
             hidden.append((bool(skipped) or excluded, tag))
             skipped += hidden[-1][0]
             articles += tag in ARTICLE
-            path.append(path[-1] if tag in INLINE or hidden[-1][0] else f"{path[-1].rstrip('/')}/{signature}" if path[-1] != "/" else f"//{signature}")
+            depth, here = path[-1]
+            path.append(path[-1] if tag in INLINE or hidden[-1][0] or depth == MAX_DEPTH else (depth + 1, f"{here}/{signature}"))
         elif event == "close":
             was_skipped, tag = hidden.pop()
             skipped -= was_skipped
