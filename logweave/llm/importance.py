@@ -214,4 +214,4 @@ def select_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     NULL and empty texts hold no n-grams, weigh 1 and stay. Repeated rows come back as often as they occur.
     """
     labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet")
-    return resample(read_documents(spark, data_dir), labels).select("doc_id", "log_weight", "draw", "kept")
+    return resample(read_documents(spark, data_dir).select("doc_id", "text"), labels).select("doc_id", "log_weight", "draw", "kept")
