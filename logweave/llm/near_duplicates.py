@@ -4,11 +4,13 @@ A signature splits the hashed shingles into buckets and keeps each bucket's smal
 count and a few mantissa bits. Bands of registers propose candidates, the registers' agreement, corrected
 for chance collisions, estimates their Jaccard similarity, and whole sets confirm it.
 
-Large groups of copies stay cheap because candidates come in steps. First every document meets the most
+Large groups of copies stay cheap because candidates come in two steps. First every document meets the most
 central document of each of its bands, the one whose bands are fullest: in a group of edited copies that is
-the original or close to it. Then documents meet one chosen anew for each band, unless they are in its group
-already. Only what is still apart after that meets
-in full, band by band. Documents with equal sets are one candidate throughout.
+the original or close to it. Bands that still hold more than one group hand their documents to the second
+step, which looks at rare shingles: with each set in order of how many of these documents share a shingle,
+two sets that are similar enough must meet early in that order. Edited copies of one text differ in just
+those rare shingles, so they meet only where they share an edit. This step loses no pair. Documents with
+equal sets are one candidate throughout.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ import hashlib
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -27,7 +29,7 @@ REGISTERS, BAND_SIZE, MANTISSA = 128, 4, 10
 EMPTY = 0xFFFF
 SIMILARITY = 80  # per cent
 # A pair of similarity 0.8 misses all 32 bands once in 20 million. These limits lie 4.5 standard deviations
-# from what its registers and sketch bits show on average, which it passes but a few times in a million.
+# from what its registers and sketch bits show on average; a pair beyond them is left to the second step.
 LEAST_ESTIMATE = 0.64
 MOST_BITS_APART = 28
 
@@ -101,13 +103,27 @@ def _plausible(a: str, b: str) -> str:
             f"bit_count({a}.bits_a ^ {b}.bits_a) + bit_count({a}.bits_b ^ {b}.bits_b) <= {MOST_BITS_APART}")
 
 
-def confirm(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int) -> DataFrame:
-    """The pairs (a, b) whose signatures and then whole shingle sets are similar enough."""
+def likely(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose signatures are similar enough."""
     @F.pandas_udf("double")
     def estimated(a: pd.Series, b: pd.Series) -> pd.Series:
         rows = [np.frombuffer(b"".join(x), "<u2").reshape(len(x), REGISTERS) for x in (a, b)]
         return pd.Series(estimate(*rows))
 
+    registers = sets.select("node", "registers")
+    return (pairs.join(registers.selectExpr("node AS a", "registers AS of_a"), "a").join(registers.selectExpr("node AS b", "registers AS of_b"), "b")
+            .where(estimated("of_a", "of_b") >= LEAST_ESTIMATE).select("a", "b"))
+
+
+def texts_of(nodes: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """(node, text): a text with the set of each node."""
+    return (nodes.join(sets.select("node", "example.*"), "node").alias("s")
+            .join(docs.select("doc_id", "text").alias("d"), F.expr("s.doc_id <=> d.doc_id AND s.text_hash = xxhash64(d.text)"))
+            .groupBy("node").agg(F.min("text").alias("text")))
+
+
+def confirm(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """The stored pairs (a, b) whose whole shingle sets are similar enough."""
     @F.pandas_udf("boolean")
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
         out, last = [], (None, None)
@@ -119,14 +135,8 @@ def confirm(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int) -> Da
             out.append(100 * common >= SIMILARITY * (len(last[1]) + len(other) - common))
         return pd.Series(out, dtype=bool)
 
-    registers = sets.select("node", "registers")
-    likely = store(
-        pairs.join(registers.selectExpr("node AS a", "registers AS of_a"), "a").join(registers.selectExpr("node AS b", "registers AS of_b"), "b")
-        .where(estimated("of_a", "of_b") >= LEAST_ESTIMATE).select("a", "b"), "likely-pairs")
-    needed = likely.selectExpr("explode(array(a, b)) AS node").distinct().join(sets.select("node", "example.*"), "node")
-    texts = (needed.alias("s").join(docs.select("doc_id", "text").alias("d"), F.expr("s.doc_id <=> d.doc_id AND s.text_hash = xxhash64(d.text)"))
-             .groupBy("node").agg(F.min("text").alias("text")))
-    return (likely.join(texts.selectExpr("node AS a", "text AS text_a"), "a").join(texts.selectExpr("node AS b", "text AS text_b"), "b")
+    texts = texts_of(pairs.selectExpr("explode(array(a, b)) AS node").distinct(), sets, docs)
+    return (pairs.join(texts.selectExpr("node AS a", "text AS text_a"), "a").join(texts.selectExpr("node AS b", "text AS text_b"), "b")
             .where(similar("text_a", "text_b")).select("a", "b"))
 
 
@@ -151,25 +161,46 @@ def components(edges: DataFrame) -> DataFrame:
         before = now
 
 
-def star_pairs(grouped: DataFrame, order: str) -> DataFrame:
-    """Per band, the plausible pairs of its first node by `order` with the nodes of other groups."""
-    pivots = grouped.groupBy("band").agg(F.min(F.expr(f"struct({order} AS rank, node, n, bits_a, bits_b, grp)")).alias("p"))
-    return (grouped.alias("m").join(pivots.select("band", "p.*").alias("p"), F.expr(f"m.band = p.band AND m.grp != p.grp AND {_plausible('m', 'p')}"))
+def star_pairs(shared: DataFrame) -> DataFrame:
+    """Per band, the plausible pairs of its most central node with all others."""
+    pivots = shared.groupBy("band").agg(F.min(F.expr("struct(-fill AS rank, node, n, bits_a, bits_b)")).alias("p"))
+    return (shared.alias("m").join(pivots.select("band", "p.*").alias("p"), F.expr(f"m.band = p.band AND m.node != p.node AND {_plausible('m', 'p')}"))
             .selectExpr("least(m.node, p.node) AS a", "greatest(m.node, p.node) AS b").distinct())
 
 
-def remaining_pairs(grouped: DataFrame) -> DataFrame:
-    """Per band, all plausible pairs of nodes in different groups.
+def rare_shingles(texts: DataFrame, size: int) -> DataFrame:
+    """(node, shingle, n, rest): the shingles by which each text must meet any similar one of texts (node, text).
+
+    Shingles are in order of the number of texts that have them, and rest counts a text's shared ones from
+    this one on. Two sets have no more in common than the rest after the first shingle they share, so a
+    shingle with too small a rest can't be the first of a similar pair.
+    """
+    def shingles(frames):
+        for frame in frames:
+            hashes = [shingle_hashes(text, size) for text in frame["text"]]
+            if hashes:
+                counts = [len(h) for h in hashes]
+                yield pd.DataFrame({"node": np.repeat(frame["node"].to_numpy(), counts), "n": np.repeat(counts, counts),
+                                    "shingle": np.concatenate(hashes).view("int64")})
+
+    held = store(texts.mapInPandas(shingles, "node bigint, n bigint, shingle bigint"), "shingles")
+    shared = held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    later = Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("shingle"))
+    return (held.join(shared, "shingle").withColumn("rest", F.row_number().over(later))
+            .where(f"100 * rest >= {SIMILARITY} * n").drop("holders"))
+
+
+def rare_pairs(rare: DataFrame) -> DataFrame:
+    """The pairs of nodes in different groups that may be similar by the rare shingles (with grp) they share.
 
-    Of two such nodes at least one is outside the band's commonest group, and their sizes differ by at most
-    one class, so neither a large group nor a band full of unlike sizes is compared with itself.
+    Of two such nodes at least one is outside the shingle's commonest group, so a large group is never
+    compared with itself.
     """
-    sized = grouped.withColumn("size_class", F.expr("int(floor(ln(n) / ln(1.25D)))"))
-    mixed = sized.groupBy("band").agg(F.min("grp").alias("g"), F.max("grp").alias("h"), F.expr("mode(grp, true)").alias("common")).where("g < h")
-    outside = (sized.join(mixed.select("band", "common"), "band").where("grp != common")
-               .selectExpr("*", "explode(array(size_class - 1, size_class, size_class + 1)) AS near_class"))
-    return (outside.alias("x").join(sized.alias("y"), F.expr(
-        f"x.band = y.band AND x.near_class = y.size_class AND x.grp != y.grp AND {_plausible('x', 'y')}"))
+    mixed = (rare.groupBy("shingle", "grp").agg(F.count("*").alias("members"))
+             .groupBy("shingle").agg(F.count("*").alias("groups"), F.max(F.struct("members", "grp")).alias("largest")).where("groups > 1"))
+    outside = rare.join(mixed.selectExpr("shingle", "largest.grp AS common"), "shingle").where("grp != common")
+    return (outside.alias("x").join(rare.alias("y"), F.expr(
+        f"x.shingle = y.shingle AND x.grp != y.grp AND {100 + SIMILARITY} * least(x.rest, y.rest) >= {SIMILARITY} * (x.n + y.n)"))
         .selectExpr("least(x.node, y.node) AS a", "greatest(x.node, y.node) AS b").distinct())
 
 
@@ -186,16 +217,16 @@ def near_duplicates(docs: DataFrame, size: int = 5) -> DataFrame:
         F.first("n_shingles").alias("n"), F.first("registers").alias("registers")), "distinct-sets")
     bands = store(band_rows(sets), "bands")
     shared = bands.join(bands.groupBy("band").agg(F.count("*").alias("fill")).where("fill > 1"), "band")
-    central = store(shared.groupBy("node").agg(F.sum("fill").alias("fill")), "centrality")
-    grouped = store(shared.drop("fill").join(central, "node").withColumn("grp", F.col("node")), "shared-bands")
-    links = None
-    for pivot in ("-fill", "xxhash64(node, band)"):
-        found = store(confirm(star_pairs(grouped, pivot), sets, docs, size), "links")
-        links = found if links is None else links.unionByName(found)
-        grouped = store(grouped.drop("grp").join(components(links), "node", "left").withColumn("grp", F.expr("coalesce(component, node)"))
-                        .drop("component"), "grouped-bands")
-    more = confirm(remaining_pairs(grouped).join(links, ["a", "b"], "left_anti"), sets, docs, size)
-    groups = components(links.unionByName(more))
+    central = shared.groupBy("node").agg(F.sum("fill").alias("fill"))
+    shared = store(shared.drop("fill").join(central, "node"), "shared-bands")
+    links = store(confirm(store(likely(star_pairs(shared), sets), "likely-pairs"), sets, docs, size), "links")
+
+    grouped = (shared.select("band", "node").join(components(links), "node", "left")
+               .selectExpr("band", "node", "coalesce(component, node) AS grp"))
+    mixed = grouped.groupBy("band").agg(F.min("grp").alias("first"), F.max("grp").alias("last")).where("first != last")
+    apart = store(grouped.join(mixed.select("band"), "band").select("node", "grp").distinct(), "still-apart")
+    rare = store(rare_shingles(texts_of(apart.select("node"), sets, docs), size).join(apart, "node"), "rare-shingles")
+    groups = components(links.unionByName(confirm(store(rare_pairs(rare), "rare-pairs"), sets, docs, size)))
 
     by_set = store(sets.join(groups, "node", "left").selectExpr("node AS set_hash", "least_id", "coalesce(component, node) AS component"), "groups")
     smallest = by_set.groupBy("component").agg(F.min("least_id").alias("smallest"))

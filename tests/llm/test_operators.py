@@ -97,6 +97,22 @@ def test_near_duplicates(docs, rows, size):
     assert got == plain.near_groups(rows, size)
 
 
+def test_edited_copies_near_the_limit(spark):
+    """Copies of one text, each edited about as much as the limit allows, some sharing their edits."""
+    draw = np.random.default_rng(5)
+    original = [f"w{i}" for i in range(120)]
+    rows = []
+    for i in range(150):
+        words, edits = list(original), np.random.default_rng(i // 3)  # three in a row share most edits
+        for at in [*edits.integers(0, 120, 4), *draw.integers(0, 120, i % 3)]:
+            words[at] = f"edit{i // 3}"
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicates(docs, 4).collect()}
+    assert got == plain.near_groups(rows, 4)
+    assert 10 < len({component for _, component in got.values()}) < 140
+
+
 def test_repeated_passages(docs, rows):
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in repeats.remove_repeats(docs).collect()}
     assert got == plain.repeats_removed(rows)
