@@ -13,43 +13,45 @@ weights say are good.
 
 from __future__ import annotations
 
-import re
-import zlib
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.llm.common import broadcast_if_stored_small, read_documents, store
+from logweave.llm.word_numbers import hash_tokens
 
 BUCKETS = 1 << 18
 SHARPNESS = 20.0  # log weights are multiplied by this before the Gumbel noise is added
 CHANCE = 5.0  # standard deviations within which counts agree
 LEAST_RATIO = 0.3  # n-grams are held against a document only when this much rarer among good ones
 COPY_KEYS = 5
-_CACHED = 500_000
+_BLOCK = 1 << 20  # characters of text cut into words at once
 _FACTORS = np.random.default_rng(0).integers(1 << 63, size=6 * COPY_KEYS, dtype="uint64") * np.uint64(2) + np.uint64(1)
 
 
-def hashed_ngrams(texts, cache: dict[str, int]):
+def hashed_ngrams(texts):
     """For each text, its hashed words and word pairs.
 
     Shouted words, runs of symbols and immediate repetitions each map to one feature of their own.
     """
-    tokens = re.compile(r"[^\W\d_]+|[^\w\s]").findall
+    block, held = [], 0
     for text in texts:
-        words = tokens(text) if isinstance(text, str) else []
-        if len(cache) > _CACHED:
-            cache.clear()
-        for word in set(words):
-            if word not in cache:
-                plain = "<caps>" if len(word) > 3 and word.isupper() else word.lower()
-                cache[word] = zlib.crc32(plain.encode())
-        hashes = np.fromiter(map(cache.__getitem__, words), "uint64", len(words))
-        pairs = (hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:]) >> np.uint64(1)
-        pairs[hashes[:-1] == hashes[1:]] = 1
-        yield np.concatenate([hashes, pairs]).astype("int64")
+        block.append(text if isinstance(text, str) else "")
+        held += len(block[-1])
+        if held >= _BLOCK:
+            yield from _ngrams_of_block(block)
+            block, held = [], 0
+    yield from _ngrams_of_block(block)
+
+
+def _ngrams_of_block(texts: list[str]):
+    hashes, owners = hash_tokens(texts)
+    pairs = (hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:]) >> np.uint64(1)
+    pairs[hashes[:-1] == hashes[1:]] = 1
+    edges = np.searchsorted(owners, np.arange(len(texts) + 1)).tolist()
+    for start, end in zip(edges, edges[1:]):
+        yield np.concatenate([hashes[start:end], pairs[start:max(start, end - 1)]]).view("int64")
 
 
 def _log_ratios(n_good: np.ndarray, n_all: np.ndarray, share: float) -> np.ndarray:
@@ -64,8 +66,8 @@ def copy_keys(ngrams: np.ndarray) -> np.ndarray:
     """COPY_KEYS hashes of a text; two texts share each with the sixth power of their similarity."""
     if not len(ngrams):
         return np.zeros(COPY_KEYS, "int64")
-    distinct = np.unique(ngrams).astype("uint64")
-    least = np.array([_mixed(distinct * factor).min() for factor in _FACTORS]).reshape(COPY_KEYS, 6)
+    parts = np.array_split(ngrams.view("uint64"), 1 + len(ngrams) // 4096)
+    least = np.min([np.multiply.outer(_FACTORS, part).min(axis=1) for part in parts], axis=0).reshape(COPY_KEYS, 6)
     keys = np.arange(COPY_KEYS, dtype="uint64")
     for column in least.T:
         keys = _mixed(keys * np.uint64(0x9E3779B97F4A7C15) + column)
@@ -82,9 +84,8 @@ def text_shares(docs: DataFrame) -> DataFrame:
     Unlike texts hardly ever share a key, so they keep their full count.
     """
     def keys(frames):
-        cache = {}
         for frame in frames:
-            yield frame[["text_hash"]].assign(copy_keys=[copy_keys(ngrams) for ngrams in hashed_ngrams(frame["text"], cache)])
+            yield frame[["text_hash"]].assign(copy_keys=[copy_keys(ngrams) for ngrams in hashed_ngrams(frame["text"])])
 
     keyed = store(docs.selectExpr("xxhash64(text) AS text_hash", "text").mapInPandas(keys, "text_hash bigint, copy_keys array<bigint>"), "copy-keys")
     single = keyed.selectExpr("text_hash", "explode(copy_keys) AS copy_key")
@@ -112,9 +113,9 @@ def fit(docs: DataFrame, labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     names = ["n_good", "n_labelled", "n_all"]
 
     def count_buckets(frames):
-        cache, held, documents = {}, np.zeros((BUCKETS, 3)), np.zeros(3)
+        held, documents = np.zeros((BUCKETS, 3)), np.zeros(3)
         for frame in frames:
-            for adds, ngrams in zip(frame[names].to_numpy(), hashed_ngrams(frame["text"], cache)):
+            for adds, ngrams in zip(frame[names].to_numpy(), hashed_ngrams(frame["text"])):
                 held[np.unique(ngrams % BUCKETS)] += adds
                 documents += adds
         seen = np.flatnonzero(held[:, 2])
@@ -135,9 +136,8 @@ def fit(docs: DataFrame, labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         suspect[counts.index[expected - counts["n_good"].to_numpy() > CHANCE / 2 * np.sqrt(expected * (1 - share))]] = True
 
     def count_ngrams(frames):
-        cache = {}
         for frame in frames:
-            found = [np.unique(ngrams[suspect[ngrams % BUCKETS]]) for ngrams in hashed_ngrams(frame["text"], cache)]
+            found = [np.unique(ngrams[suspect[ngrams % BUCKETS]]) for ngrams in hashed_ngrams(frame["text"])]
             if found:
                 adds = np.repeat(frame[names].to_numpy(), [len(n) for n in found], axis=0)
                 yield pd.DataFrame(adds, columns=names).assign(ngram=np.concatenate(found)).groupby("ngram", as_index=False).sum()
@@ -163,9 +163,8 @@ def weigh(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], seed: int = 0)
         return ratios[np.unique(at[known[at] == ngrams])].sum()
 
     def score(frames):
-        cache = {}
         for frame in frames:
-            weights = [log_weight(ngrams) if len(known) else 0.0 for ngrams in hashed_ngrams(frame["text"], cache)]
+            weights = [log_weight(ngrams) if len(known) else 0.0 for ngrams in hashed_ngrams(frame["text"])]
             yield frame.drop(columns="text").assign(log_weight=np.array(weights, float))
 
     columns = docs.selectExpr("doc_id", "text", "xxhash64(text) AS text_hash")
