@@ -32,6 +32,7 @@ from logweave.functions import (
 from logweave.operators.ranking import order_by_metric, top_k, top_n_per_group
 from logweave.operators.weblog import (
     RAW_COLUMNS,
+    distinct_log_rows,
     drop_blocked,
     effective_prefixes,
     flag_blocked,
@@ -244,7 +245,7 @@ EFFECTIVE_IP_PREFIXES_SQL = f"SELECT prefix, province, entry_no FROM {_EFFECTIVE
 
 def access_log_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per distinct combination of the six log columns, NULL equal to NULL."""
-    return _log(spark, data_dir).select(*RAW_COLUMNS).distinct()
+    return distinct_log_rows(_log(spark, data_dir))
 
 
 ACCESS_LOG_DEDUP_SQL = (
@@ -281,7 +282,7 @@ def log_quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.when(F.col("day").isNull(), F.col("n")).otherwise(0)).cast("bigint").alias("bad_time"),
         F.sum(F.when(late, F.col("n")).otherwise(0)).cast("bigint").alias("late_rows"),
     )
-    distinct_rows = log.distinct().groupBy(F.col("file_name").alias("_file")).agg(F.count(F.lit(1)).alias("_distinct"))
+    distinct_rows = distinct_log_rows(log).groupBy(F.col("file_name").alias("_file")).agg(F.count(F.lit(1)).alias("_distinct"))
     return checks.join(distinct_rows, F.col("file_name").eqNullSafe(F.col("_file"))).select(
         "file_name", "rows", "short_rows", "junk_traffic", "bad_time", "late_rows",
         (F.col("rows") - F.col("_distinct")).alias("repeated_rows"),

@@ -39,6 +39,16 @@ def test_lookups_are_broadcast(spark):
         assert "BroadcastHashJoin" in plan_text(df)
 
 
+def first_step_after_the_log(df) -> str:
+    lines = plan_text(df).splitlines()
+    return lines[next(i for i, line in enumerate(lines) if line.endswith("Scan parquet  (1)")) - 1]
+
+
+def test_log_rows_are_dealt_out_before_they_are_compared(spark):
+    # Comparing them at the scan would hold a whole input split in one task's memory.
+    assert "Exchange" in first_step_after_the_log(reports.access_log_dedup(spark, data_dir("0.001")))
+
+
 def test_member_filter_reaches_the_scan(spark):
     text = plan_text(members.find_members(spark, data_dir("0.001"), min_age=60))
     assert "PushedFilters: [IsNotNull(age), GreaterThanOrEqual(age,60)]" in text
