@@ -622,8 +622,7 @@ def classify_log_rows(log: DataFrame, prefixes: DataFrame) -> DataFrame:
 
     A row is good when its trimmed domain is non-empty and its access time reads as a timestamp.
     """
-    distinct_rows = log.select(*RAW_COLUMNS).distinct()
-    typed = with_province(distinct_rows, prefixes).select(
+    typed = with_province(distinct_log_rows(log), prefixes).select(
         "file_name",
         trim_ctl("domain").alias("domain"),
         long_or_zero("traffic").alias("traffic"),

@@ -6,6 +6,7 @@ import contextlib
 import io
 
 from logweave.plans import members, weblog_reports as reports
+from logweave.sources.tables import read_table
 from tests.conftest import data_dir
 
 
@@ -49,6 +50,11 @@ def test_log_rows_are_dealt_out_before_they_are_compared(spark):
     assert "Exchange" in first_step_after_the_log(reports.access_log_dedup(spark, data_dir("0.001")))
 
 
+def test_a_load_deals_log_rows_out_before_it_compares_them(spark):
+    log, prefixes = (read_table(spark, data_dir("0.001"), name) for name in ("access_log", "ip_prefixes"))
+    assert "Exchange" in first_step_after_the_log(reports.classify_log_rows(log, prefixes))
+
+
 def test_member_filter_reaches_the_scan(spark):
     text = plan_text(members.find_members(spark, data_dir("0.001"), min_age=60))
     assert "PushedFilters: [IsNotNull(age), GreaterThanOrEqual(age,60)]" in text
