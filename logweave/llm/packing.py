@@ -12,6 +12,7 @@ import os
 import re
 import zlib
 from collections import Counter
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -26,14 +27,14 @@ CAPACITY = 4096
 UNIT = 16  # lengths are rounded up to this many tokens in the linear program
 END_ID = 2
 RANK_BUCKETS = 1024
-ENCODED_AT_ONCE = 2500  # documents whose words a task holds as numbers
-CACHED_WORDS = 1_500_000  # about 300 MB in each Python process
+ENCODED_AT_ONCE = 4_000_000  # characters whose words a task holds as numbers
+CACHED_WORDS = 300_000  # and as many parts of words: about 120 MB in each Python process
 
 PIECES = "doc_id {id_type}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
 
 
 class WordEncoder:
-    """Token ids of words as little-endian bytes, remembered up to a fixed number.
+    """Token ids of words as little-endian bytes. Beyond a fixed number, only those in use are remembered.
 
     Most tokenizers cut words into runs of letters, single digits and runs of other characters, in lower case.
     Where this one does, Western words are put together from their parts, which are far fewer than the words.
@@ -55,20 +56,26 @@ class WordEncoder:
 
     def _from_parts(self, words: list[str]) -> list[bytes]:
         cut = [self.PARTS.findall(word.lower()) for word in words]
-        new = set().union(*cut) - self.parts.keys()
+        used = set().union(*cut)
+        self.parts, new = self._room_for(used, self.parts)
         tokenize = self.tokenizer.model.tokenize
         self.parts.update((part, np.array([t.id for t in tokenize(part)], "<u4").tobytes()) for part in new if part.isascii())
         other = [part for part in new if not part.isascii()]
         self.parts.update(zip(other, self._whole(other)))
         return [b"".join([self.parts[part] for part in found]) for found in cut]
 
+    @staticmethod
+    def _room_for(used: set, cache: dict) -> tuple[dict, set]:
+        """The cache, without what is not in use if it would grow too large, and what it lacks."""
+        new = used - cache.keys()
+        if len(cache) + len(new) > CACHED_WORDS:
+            cache = {key: cache[key] for key in used - new}
+        return cache, new
+
     def learn(self, words: set[bytes]) -> None:
         """Make sure that `known` has all these words."""
-        new = list(words - self.known.keys())
-        if len(self.known) + len(self.parts) + len(new) > CACHED_WORDS:
-            self.known.clear()
-            self.parts.clear()
-            new = list(words)
+        self.known, new = self._room_for(words, self.known)
+        new = list(new)
         texts = [word.decode() for word in new]
         whole = [not self.by_parts or self.SPECIAL.search(text) is not None for text in texts]
         for encode, chosen in ((self._whole, True), (self._from_parts, False)):
@@ -88,6 +95,18 @@ class WordEncoder:
         return np.split(gathered, np.r_[0, ends][last_words])
 
 
+def groups_of(texts: list[str], size: int) -> Iterator[slice]:
+    """Successive texts of at most `size` characters together; a longer text stands alone."""
+    first = held = 0
+    for at, text in enumerate(texts):
+        if held and held + len(text) > size:
+            yield slice(first, at)
+            first, held = at, 0
+        held += len(text)
+    if first < len(texts):
+        yield slice(first, len(texts))
+
+
 @lru_cache(maxsize=1)
 def word_encoder(tokenizer_path: str) -> WordEncoder:
     """The encoder of this Python process; later tasks find the words that earlier ones met."""
@@ -103,19 +122,19 @@ def tokenize(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_
     """
     def pieces(batches):
         encoder, end = word_encoder(tokenizer_path), np.array([end_id], "<u4")
+        columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", *["ids"] * keep_ids]
         for batch in batches:
-            out, texts = [], [text if isinstance(text, str) else "" for text in batch[text_col]]
-            for first in range(0, len(texts), ENCODED_AT_ONCE):
-                encoded = encoder.encode(texts[first:first + ENCODED_AT_ONCE])
-                for doc_id, ids in zip(batch[id_col].iloc[first:], encoded):
+            texts = [text if isinstance(text, str) else "" for text in batch[text_col]]
+            for group in groups_of(texts, ENCODED_AT_ONCE):
+                out = []
+                for doc_id, ids in zip(batch[id_col].iloc[group], encoder.encode(texts[group])):
                     ids = np.concatenate([ids, end])
                     for at in range(0, len(ids), capacity):
                         piece = ids[at:at + capacity]
                         out.append((doc_id, at, len(piece), zlib.crc32(piece), len(ids), *([piece.astype("int32")] if keep_ids else [])))
-            columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", *["ids"] * keep_ids]
-            frame = pd.DataFrame(out, columns=columns)
-            frame["doc_id"] = frame["doc_id"].astype(batch[id_col].dtype)
-            yield frame
+                frame = pd.DataFrame(out, columns=columns)
+                frame["doc_id"] = frame["doc_id"].astype(batch[id_col].dtype)
+                yield frame
 
     schema = PIECES.format(id_type=dict(docs.dtypes)[id_col]) + ", ids array<int>" * keep_ids
     return docs.select(id_col, text_col).mapInPandas(pieces, schema)

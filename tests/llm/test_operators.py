@@ -146,6 +146,13 @@ def test_words_are_encoded_as_if_alone():
             assert encoder.known[word.encode()] == np.array(alone, "<u4").tobytes()
 
 
+def test_long_texts_are_encoded_a_few_at_a_time():
+    texts = ["", "a" * 4, "b" * 3, "c" * 9, "", "d" * 6, "e"]
+    groups = [texts[group] for group in packing.groups_of(texts, 7)]
+    assert groups == [["", "a" * 4, "b" * 3], ["c" * 9, ""], ["d" * 6, "e"]]
+    assert list(packing.groups_of([], 7)) == []
+
+
 def test_packing(docs, rows):
     from tokenizers import Tokenizer
 
