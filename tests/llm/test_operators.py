@@ -149,7 +149,7 @@ def test_words_are_encoded_as_if_alone():
 def test_long_texts_are_encoded_a_few_at_a_time():
     texts = ["", "a" * 4, "b" * 3, "c" * 9, "", "d" * 6, "e"]
     groups = [texts[group] for group in packing.groups_of(texts, 7)]
-    assert groups == [["", "a" * 4, "b" * 3], ["c" * 9, ""], ["d" * 6, "e"]]
+    assert groups == [["", "a" * 4, "b" * 3], ["c" * 9], ["", "d" * 6, "e"]]
     assert list(packing.groups_of([], 7)) == []
 
 
