@@ -28,7 +28,7 @@ UNIT = 16  # lengths are rounded up to this many tokens in the linear program
 END_ID = 2
 RANK_BUCKETS = 1024
 ENCODED_AT_ONCE = 4_000_000  # characters whose words a task holds as numbers
-CACHED_WORDS = 300_000  # and as many parts of words: about 120 MB in each Python process
+CACHED_WORDS = 300_000  # and as many parts of words, in each Python process
 
 PIECES = "doc_id {id_type}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
 
