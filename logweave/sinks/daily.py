@@ -95,7 +95,8 @@ def load_files_by_day(spark: SparkSession, good: DataFrame, bad: DataFrame, root
     new_manifest = good.select("file_name", "day").distinct()
     if has_manifest:
         new_manifest = _of_files(manifest, files, "left_anti").unionByName(new_manifest)
-    new_manifest.coalesce(1).write.parquet(f"{staging}/_manifest")
+    # One file, but repartition leaves the search for distinct entries to many tasks, which coalesce would not.
+    new_manifest.repartition(1).write.parquet(f"{staging}/_manifest")
 
     # Days to swap: those written now (listed, no query) and those that only lose rows.
     staged_days = {

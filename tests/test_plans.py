@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 
+from logweave.operators import weblog
 from logweave.plans import members, weblog_reports as reports
 from logweave.sources.tables import read_table
 from tests.conftest import data_dir
@@ -55,6 +56,15 @@ def test_a_load_deals_log_rows_out_before_it_compares_them(spark):
     assert "Exchange" in first_step_after_the_log(reports.classify_log_rows(log, prefixes))
 
 
+def test_a_long_log_is_compared_by_more_tasks_than_the_session_shuffles_to(spark, monkeypatch):
+    # With a fixed number of tasks the memory of each would grow with the log.
+    monkeypatch.setattr(weblog, "ROWS_COMPARED_BY_TASK", 100)
+    log = read_table(spark, data_dir("0.001"), "access_log")
+    rows = weblog.distinct_log_rows(log.union(log))
+    assert rows.rdd.getNumPartitions() >= 2 * log.count() / 100 > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted(map(str, rows.collect())) == sorted({str(r) for r in log.select(*weblog.RAW_COLUMNS).collect()})
+
+
 def test_member_filter_reaches_the_scan(spark):
     text = plan_text(members.find_members(spark, data_dir("0.001"), min_age=60))
     assert "PushedFilters: [IsNotNull(age), GreaterThanOrEqual(age,60)]" in text
