op6_pii: search texts only for what can be an identifier

Symptom: finding personal data took 918 CPU seconds a GB of documents, nearly all of it in the one stage that searches the texts.
Evidence: that stage took 453 of the JVM's CPU seconds on 0.51 GB. Every word of eight letters and every number of two digits counted as a match, was cut out of the text and placed, and was dropped only afterwards for having no digit or too few.
Fix: the patterns themselves now ask for a digit, or for the 14 digits of a card; texts without @ or + are not searched for addresses or phone numbers; and a text is searched once instead of twice before it is split.
Effect: at 0.6 GB of input CPU 1202 -> 336 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.23 GB, longest task 102 -> 22 s, peak JVM execution memory of a task 120 -> 120 MB; at 6 GB of input CPU 10408 -> 1594 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 12.28 -> 12.28 GB, longest task 324 -> 43 s, peak JVM execution memory of a task 120 -> 120 MB; with hot keys, at 0.6 GB of input CPU 306 -> 250 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 122 -> 122 MB.

@@ -14,16 +14,19 @@ from pyspark.sql import functions as F
 from logweave.llm.common import read_documents, sql_text, store
 
 # Kinds in the order that breaks ties between spans with one start. Possessive quantifiers keep long
-# runs linear; a run is entered at its beginning or where the previous match ended.
+# runs linear; a run is entered at its beginning or where the previous match ended. Patterns pass over what
+# can't count, such as years and prices, since every match costs far more than the search for it.
 KINDS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"[0-9](?:[\x20-]?[0-9])++",
+    "ip": r"(?=[0-9])(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
+    "card": r"[0-9](?:[\x20-]?[0-9]){13,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+# Characters that every match of a kind holds; texts without them are not searched for it.
+HOLDS = {"email": "@", "phone": "+"}
 KEY_SEED = r"^[0-9a-f]{32,}$"
-# A candidate is a run of identifier characters; only runs of 8 or more with a digit are considered.
-CANDIDATE = r"[A-Za-z0-9_/+=-]{8,}+"
+# A candidate is a whole run of 8 or more identifier characters with a digit among them.
+CANDIDATE = r"(?<![A-Za-z0-9_/+=-])(?=[A-Za-z_/+=-]*+[0-9])[A-Za-z0-9_/+=-]{8,}+"
 
 ROUNDS = 3
 MIN_SUPPORT = 3
@@ -41,26 +44,26 @@ _VALID = {
 }
 
 
-def matches(text: str, pattern: str) -> str:
+def matches(text: str, pattern: str, holds: str = "") -> str:
     """SQL for all leftmost, non-overlapping matches as array<struct<b, e, m>> (code points, end exclusive).
 
     The gaps between matches come from splitting at the same pattern, so positions are running sums.
+    `holds` names characters that no match lacks.
     """
     p = sql_text(pattern)
-    return f"""if({text} RLIKE {p},
-      aggregate(
-        transform(array(regexp_extract_all({text}, {p}, 0)), ms ->
-          zip_with(ms, slice(split({text}, {p}), 1, size(ms)), (m, g) -> struct(m AS m, char_length(g) AS gap, char_length(m) AS len)))[0],
+    return f"""aggregate(
+        transform(array(if(contains({text}, {sql_text(holds)}), regexp_extract_all({text}, {p}, 0), array())), ms ->
+          zip_with(ms, if(size(ms) = 0, array(), slice(split({text}, {p}), 1, size(ms))),
+                   (m, g) -> struct(m AS m, char_length(g) AS gap, char_length(m) AS len)))[0],
         struct(0 AS at, cast(array() AS array<struct<b: int, e: int, m: string>>) AS found),
         (a, x) -> struct(a.at + x.gap + x.len AS at,
                          concat(a.found, array(struct(a.at + x.gap AS b, a.at + x.gap + x.len AS e, x.m AS m))) AS found),
-        a -> a.found),
-      cast(array() AS array<struct<b: int, e: int, m: string>>))"""
+        a -> a.found)"""
 
 
 def base_spans(text: str) -> str:
     """SQL for the spans of fixed shape: array<struct<b, k, kind, e>> by start, then kind."""
-    parts = [f"transform(filter({matches(text, p)}, s -> {_VALID[kind]}), s -> struct(s.b AS b, {k} AS k, '{kind}' AS kind, s.e AS e))"
+    parts = [f"transform(filter({matches(text, p, HOLDS.get(kind, ''))}, s -> {_VALID[kind]}), s -> struct(s.b AS b, {k} AS k, '{kind}' AS kind, s.e AS e))"
              for k, (kind, p) in enumerate(KINDS.items())]
     return f"array_sort(concat({', '.join(parts)}))"
 
@@ -71,7 +74,7 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
     context = "array_join(slice(reverse(split(trim(lower(substring(t, greatest(s.b - 40, 0) + 1, least(s.b, 40)))), '[^\\\\p{L}=:]+')), 1, 3), ' ')"
     return (docs.selectExpr(f"`{id_col}` AS id", f"coalesce(`{text_col}`, '') AS t")
             .selectExpr("id", "xxhash64(t) AS text_hash", f"{base_spans(t)} AS base",
-                        f"transform(filter({matches(t, CANDIDATE)}, s -> s.m RLIKE '[0-9]'), "
+                        f"transform({matches(t, CANDIDATE)}, "
                         f"s -> struct(s.b AS b, s.e AS e, s.m AS value, {context} AS context)) AS candidates"))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -84,6 +85,30 @@ def test_personal_data(docs, rows):
     assert redacted[70] is None and redacted[0] == rows[0][1]
 
 
+def test_personal_data_in_odd_texts(spark):
+    """Made-up runs of digits, dots, signs and letters, as long as the shortest and longest identifiers."""
+    rng = random.Random(11)
+    texts = ["".join(rng.choice(["4", "1", "0" * 5, "25", ".", "-", " ", "+", "@", "a", "Tokens", "é", "\U0001F600"]) for _ in range(60)) for _ in range(400)]
+    texts += [sep.join("4" * n) for n in (13, 14, 16, 19, 20) for sep in ("", " ", "  ", "-")]
+    docs = spark.createDataFrame([*enumerate(texts), (0, texts[0]), (0, None), (None, texts[1]), (None, "")], "doc_id int, text string")
+    found = {(r.id, r.text_hash): r for r in pii.find_spans(docs).collect()}
+    assert len(found) == len(texts) + 3
+    for r in docs.selectExpr("doc_id", "coalesce(text, '') AS text", "xxhash64(coalesce(text, '')) AS h").collect():
+        base = found[r.doc_id, r.h].base
+        counts = [sum(s.kind == k for s in base) for k in pii.KINDS]
+        assert (*counts, plain.sha256(",".join(f"{s.kind}:{s.b}:{s.e}" for s in base))) == plain.personal_data(r.text)
+    for r in pii.scan(docs.selectExpr("text AS doc_id", "text")).collect():
+        runs = [(m.start(), m.end(), m[0]) for m in re.finditer("[A-Za-z0-9_/+=-]{8,}", r.id or "") if re.search("[0-9]", m[0])]
+        assert [(c.b, c.e, c.value) for c in r.candidates] == runs
+
+
+def test_what_cannot_identify_is_passed_over(spark):
+    """Years, prices and long words are in every text; they are no matches that are weighed later."""
+    text = "'Subscriptions started on 12 May 2023 at 10:15, for 3.99 or 1 200 000'"
+    for pattern in (pii.KINDS["card"], pii.CANDIDATE):
+        assert spark.sql(f"SELECT {pii.matches(text, pattern)} AS found").first().found == []
+
+
 def test_context_reveals_unseen_identifiers(spark):
     seen = [(i, f"the api secret = {'%040x' % (i * 7919 + 16 ** 39)} end") for i in range(8)]  # made-up keys
     docs = spark.createDataFrame([*seen, (9, "the api secret = QX-99-ZULU-77 end"), (10, "room QX-99-ZULU-78 end")], "doc_id int, text string")
