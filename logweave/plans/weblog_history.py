@@ -34,17 +34,16 @@ def client_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -
     second = "86400L * datediff(ts, DATE'1970-01-01') + 3600 * hour(ts) + 60 * minute(ts) + int(second(ts))"
     requests = _log(spark, data_dir).select(
         trim_ctl("ip").alias("ip"), trim_ctl("domain").alias("domain"), access_ts("access_time").alias("ts")
-    ).filter("length(ip) > 0 AND ts IS NOT NULL")
-    visited = requests.groupBy("ip", F.expr(f"({second}) div {gap}").alias("slot"), "domain").agg(
-        F.min("ts").alias("first"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("pv")
-    )
+    ).filter("length(ip) > 0 AND ts IS NOT NULL").withColumn("slot", F.expr(f"({second}) div {gap}"))
     client = Window.partitionBy("ip").orderBy("slot")
-    slots = visited.groupBy("ip", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    slots = requests.groupBy("ip", "slot").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
     pause = F.col("first") - F.lag("last").over(client)
     starts = F.when(pause <= F.expr(f"INTERVAL '{gap}' SECOND"), None).otherwise(F.col("first"))
     slots = slots.withColumn("starts", starts).select(
-        "ip", "slot", F.last("starts", ignorenulls=True).over(client).alias("session_start")
+        "ip", "slot", "last", F.last("starts", ignorenulls=True).over(client).alias("session_start")
     )
+    # Times come from the slots alone, so the rows per site, by far the most, carry only their number.
+    visited = requests.groupBy("ip", "slot", "domain").agg(F.count(F.lit(1)).alias("pv"))
     return visited.join(slots, ["ip", "slot"]).groupBy("ip", "session_start").agg(
         F.max("last").alias("session_end"), F.sum("pv").alias("pv"), F.countDistinct("domain").alias("sites")
     )

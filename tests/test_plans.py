@@ -6,7 +6,7 @@ import contextlib
 import io
 
 from logweave.operators import weblog
-from logweave.plans import members, weblog_reports as reports
+from logweave.plans import members, weblog_history, weblog_reports as reports
 from logweave.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -65,6 +65,14 @@ def test_a_long_log_is_compared_by_more_tasks_than_the_session_shuffles_to(spark
     assert sorted(map(str, rows.collect())) == sorted({str(r) for r in log.select(*weblog.RAW_COLUMNS).collect()})
 
 
+def test_client_visits_send_only_counts_per_site(spark):
+    # Nearly every log row has a client, half hour and site of its own: times sent along with these cost the most.
+    lines = plan_text(weblog_history.client_sessions(spark, data_dir("0.001"))).splitlines()
+    sent = [lines[i + 1] for i, line in enumerate(lines) if line.endswith("Exchange")]
+    per_site = [x for x in sent if "domain#" in x and "session_start#" not in x]
+    assert per_site and all(x.startswith("Input [4]:") for x in per_site)
+
+
 def test_member_filter_reaches_the_scan(spark):
     text = plan_text(members.find_members(spark, data_dir("0.001"), min_age=60))
     assert "PushedFilters: [IsNotNull(age), GreaterThanOrEqual(age,60)]" in text

@@ -142,6 +142,20 @@ def test_daily_ingest_of_nothing_but_bad_rows_is_empty(spark, tmp_dir):
     assert spark.read.parquet(f"{tmp_dir}/quarantine").count() == 1
 
 
+def test_client_visits_of_odd_rows(spark, tmp_dir):
+    """Repeated rows, missing sites and clients, a pause of exactly half an hour and one a second longer."""
+    rows = [("a", " 1.1.1.1", "[2026-03-01 23:50:00]"), ("a", "1.1.1.1", "[2026-03-01 23:50:00]"), ("b ", "1.1.1.1", "[2026-03-02 00:20:00]"),
+            (None, "1.1.1.1", "[2026-03-02 00:21:00]"), ("a", "1.1.1.1", "[2026-03-02 00:51:01]"), (None, "2.2.2.2", "[2026-03-01 08:00:00]"),
+            ("a", None, "[2026-03-01 08:00:00]"), ("a", " ", "[2026-03-01 08:00:00]"), ("a", "1.1.1.1", None), ("a", "1.1.1.1", "soon")]
+    spark.createDataFrame(rows, "domain string, ip string, access_time string").write.parquet(f"{tmp_dir}/access_log.parquet")
+    at = datetime.datetime
+    assert sorted(map(tuple, weblog_history.client_sessions(spark, tmp_dir).collect())) == [
+        ("1.1.1.1", at(2026, 3, 1, 23, 50), at(2026, 3, 2, 0, 21), 4, 2),
+        ("1.1.1.1", at(2026, 3, 2, 0, 51, 1), at(2026, 3, 2, 0, 51, 1), 1, 1),
+        ("2.2.2.2", at(2026, 3, 1, 8), at(2026, 3, 1, 8), 1, 0),
+    ]
+
+
 def test_weekly_traffic_reads_only_the_chosen_weeks(spark, tmp_dir):
     log = spark.createDataFrame(
         [("a.test", "10", None, None, f"[2026-03-{day:02} 23:59:59]", "access-2026030201-e.log") for day in (1, 2, 8, 9)],
